@@ -115,6 +115,12 @@ def fn_media_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def agg_ingestion_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingestion high-water mark: the last run date with a success log."""
+    use_utc(spark)
+    return fetch_audit.ingestion_state(read_table(spark, tables_dir, "run_logs"))
+
+
 def list_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per list, run dates that succeeded or stayed failed, from the run logs."""
     use_utc(spark)
