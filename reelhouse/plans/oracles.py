@@ -284,6 +284,13 @@ GROUP BY r.run_id, r.job_name, r.started_at
 HAVING count(*) FILTER (WHERE NOT q.ok) > 0
 """
 
+LANDED_WINNERS = REQUESTS_CTE + """
+SELECT run_date, media_id, request_id, endpoint, status_code, fetched_at AS ingested_at, response_text
+FROM (SELECT *, row_number() OVER (PARTITION BY run_date, media_id ORDER BY fetched_ts DESC, request_id DESC) AS rn
+      FROM reqs WHERE ok AND run_date IS NOT NULL)
+WHERE rn = 1
+"""
+
 RUN_STAMPS = f"""
 SELECT run_id, {_instant('started_at')} AS started_at, CAST({_instant('started_at')} AS DATE) AS run_date,
        strftime({_instant('started_at')}, '%Y-%m-%dT%H:%M:%S.%f+00:00') AS started_at_text
@@ -385,6 +392,7 @@ def oracle_queries() -> dict[str, str]:
         "agg_run_success_log": SUCCESS_LOG,
         "agg_run_failure_log": FAILURE_LOG,
         "fn_utc_run_stamp": RUN_STAMPS,
+        "sink_bronze_json": LANDED_WINNERS,
         "fn_parse_date_time": FETCH_TIMES,
         "fn_extract_run_date": PATH_RUN_DATES,
         "fn_media_name": MEDIA_NAMES,
