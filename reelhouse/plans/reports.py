@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.config import Settings
-from reelhouse.operators import bronze_stats, checks, gold, reports, sketches, snapshots
+from reelhouse.operators import bronze_stats, checks, forecast, gold, reports, sketches, snapshots
 from reelhouse.operators.silver import typed_measures
 from reelhouse.plans.warehouse import bronze_records, dim_media_of, fact_of, silver_of
 from reelhouse.sources.tables import read_table, use_utc
@@ -184,3 +184,13 @@ def quarantine_bad_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze records that cannot give a clean fact row, with reasons."""
     use_utc(spark)
     return checks.quarantine(bronze_records(spark, tables_dir))
+
+
+def forecast_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each media's loads forecast for the next seven run dates."""
+    return forecast.forecast_loads(fact_of(spark, tables_dir, _settings(spark)))
+
+
+def flag_anomalous_media_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Media-days whose loads or plays are far from the media's usual values."""
+    return forecast.anomalous_days(fact_of(spark, tables_dir, _settings(spark)))
