@@ -40,7 +40,7 @@ def start_fact_stream(
         merged.select(*SILVER.fieldNames()).write.mode("overwrite").parquet(staging)
         (
             spark.read.parquet(staging)
-            .repartition("run_date")
+            .repartitionByRange("run_date", "media_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_date")
