@@ -9,7 +9,7 @@ from reelhouse.functions.json_text import body_measures, envelope_json
 from reelhouse.functions.values import parse_instant, run_date_from_text, run_date_text, utc_date
 from reelhouse.operators import fetch_audit
 from reelhouse.plans.warehouse import bronze_records
-from reelhouse.sources.tables import read_table, use_utc
+from reelhouse.sources.tables import new_run_folder, read_table, use_utc
 
 
 def _batch(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -116,9 +116,11 @@ def fn_media_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def agg_ingestion_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ingestion high-water mark: the last run date with a success log."""
+    """The ingestion high-water mark (last run date with a success log), persisted for the next run."""
     use_utc(spark)
-    return fetch_audit.ingestion_state(read_table(spark, tables_dir, "run_logs"))
+    path = f"{new_run_folder(spark, 'state')}/ingestion_state"
+    fetch_audit.ingestion_state(read_table(spark, tables_dir, "run_logs")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def list_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from reelhouse.config import Settings
 from reelhouse.operators import bronze_stats, checks, forecast, gold, reports, sketches, snapshots
 from reelhouse.operators.silver import typed_measures
 from reelhouse.plans.warehouse import bronze_records, dim_media_of, fact_of, silver_of
-from reelhouse.sources.tables import read_table, use_utc
+from reelhouse.sources.tables import new_run_folder, read_table, use_utc
 
 
 def _settings(spark: SparkSession) -> Settings:
@@ -181,9 +181,14 @@ def stale_tracked_media(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze records that cannot give a clean fact row, with reasons."""
+    """Bronze records that cannot give a clean fact row, with reasons, written as their own table.
+
+    Silver and gold are unaffected: they still receive every record.
+    """
     use_utc(spark)
-    return checks.quarantine(bronze_records(spark, tables_dir))
+    path = f"{new_run_folder(spark, 'quarantine')}/quarantine"
+    checks.quarantine(bronze_records(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def forecast_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:

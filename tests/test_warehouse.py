@@ -90,3 +90,12 @@ def test_heavy_media_respects_shares(spark, tables):
     exact = {r.media_id: r["count"] for r in bronze.groupBy("media_id").count().collect()}
     assert all(exact[m] >= 0.005 * n and abs(out[m] - exact[m]) <= 0.001 * n for m in out)
     assert all(m in out for m, c in exact.items() if c >= 0.01 * n)
+
+
+def test_sorted_reports_keep_their_order(spark, tables):
+    rows = [r.engagement_date for r in reports.sort_rows_by_date(spark, tables).collect()]
+    dated = [d for d in rows if d is not None]
+    assert dated == sorted(dated) and rows[len(dated):] == [None] * (len(rows) - len(dated))
+    listing = [(r.engagement_date, r.media_id) for r in reports.sort_fact_listing(spark, tables).collect()]
+    key = [(d is None, -(d.toordinal() if d else 0), m is None, m or "") for d, m in listing]
+    assert key == sorted(key)
