@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.values import utc_date
+from reelhouse.sources.media_list import ids_to_fetch
 
 
 def distinct_media(bronze: DataFrame) -> DataFrame:
@@ -56,11 +57,7 @@ def cross_midnight(silver: DataFrame) -> DataFrame:
 
 def tracked_ids(tracked: DataFrame) -> DataFrame:
     """Distinct configured media ids (exact text), without NULL and empty entries."""
-    return (
-        tracked.filter(F.col("media_id").isNotNull() & (F.col("media_id") != ""))
-        .groupBy("media_id")
-        .agg(F.array_sort(F.collect_set("list_name")).alias("list_names"))
-    )
+    return ids_to_fetch(tracked)
 
 
 def untracked_media(bronze: DataFrame, tracked: DataFrame) -> DataFrame:

@@ -52,6 +52,22 @@ def latest_per_key(silver: DataFrame) -> DataFrame:
     )
 
 
+def fact_columns(silver: DataFrame) -> DataFrame:
+    """The ten silver columns the fact keeps, under fact names (no dedup)."""
+    return silver.select(
+        "media_id",
+        F.col("run_date").alias("engagement_date"),
+        "load_count",
+        "play_count",
+        "play_rate",
+        "hours_watched",
+        "engagement",
+        F.col("visitors").alias("visitor_count"),
+        "ingested_at",
+        F.col("processed_at").alias("silver_processed_at"),
+    )
+
+
 def dedup_fact_grain(silver: DataFrame) -> DataFrame:
     """The surviving record of each media and run date, in fact column names."""
     return latest_per_key(silver).select(

@@ -149,3 +149,18 @@ def source_media_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     from reelhouse.operators.bronze_stats import tracked_ids
 
     return tracked_ids(read_table(spark, tables_dir, "tracked_media"))
+
+
+def project_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct answer wrapped as a bronze envelope: id, URL, status, fetch time, raw and parsed body."""
+    use_utc(spark)
+    api = read_table(spark, tables_dir, "api_responses").dropDuplicates(["request_id"])
+    return api.select(
+        "request_id",
+        "media_id",
+        "endpoint",
+        "status_code",
+        F.col("fetched_at").alias("ingested_at"),
+        "response_text",
+        body_measures("response_text").alias("response_json"),
+    )

@@ -79,6 +79,12 @@ ROWS_BY_DATE = FACT_CTE + "SELECT engagement_date, count(*) AS row_count FROM fa
 
 DISTINCT_MEDIA = "SELECT DISTINCT media_id FROM bronze_media_stats"
 
+NESTED_METRICS = """
+SELECT media_id, source_file, response_json.load_count, response_json.play_count, response_json.play_rate,
+       response_json.hours_watched, response_json.engagement, response_json.visitors
+FROM bronze_media_stats
+"""
+
 TYPED_MEASURES = f"WITH {SILVER_CTE.strip()} " + """
 SELECT media_id, source_file, load_count, play_count, play_rate, hours_watched, engagement, visitors FROM silver
 """
@@ -370,6 +376,7 @@ def oracle_queries() -> dict[str, str]:
         "agg_rows_by_date": ROWS_BY_DATE,
         "sort_rows_by_date": ROWS_BY_DATE,
         "distinct_media": DISTINCT_MEDIA,
+        "project_nested_metrics": NESTED_METRICS,
         "project_typed_casts": TYPED_MEASURES,
         "check_daily_completeness": DAILY_COMPLETENESS,
         "check_grain_unique": GRAIN_VIOLATIONS,

@@ -7,10 +7,12 @@ the answer, so Catalyst prunes every column the report does not use.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.config import Settings
 from reelhouse.operators import bronze_stats, checks, forecast, gold, reports, sketches, snapshots
 from reelhouse.operators.silver import typed_measures
+from reelhouse.schemas import MEASURE_FIELDS
 from reelhouse.plans.warehouse import bronze_records, dim_media_of, fact_of, silver_of
 from reelhouse.sources.tables import new_run_folder, read_table, use_utc
 
@@ -199,3 +201,16 @@ def forecast_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flag_anomalous_media_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Media-days whose loads or plays are far from the media's usual values."""
     return forecast.anomalous_days(fact_of(spark, tables_dir, _settings(spark)))
+
+
+def project_nested_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six payload fields lifted to top-level text columns, with the record's id and file."""
+    use_utc(spark)
+    leaves = [F.col(f"response_json.{m}").alias(m) for m in MEASURE_FIELDS]
+    return bronze_records(spark, tables_dir).select("media_id", "source_file", *leaves)
+
+
+def project_fact_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver narrowed and renamed to the fact's columns, before one row per key is kept."""
+    s = _settings(spark)
+    return gold.fact_columns(silver_of(spark, tables_dir, s))
