@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.json_text import body_measures, envelope_json
-from reelhouse.functions.values import parse_instant, run_date_from_text, run_date_text, utc_date
+from reelhouse.config import Settings
+from reelhouse.functions.values import media_name, parse_instant, run_date_from_text, run_date_text, utc_date
 from reelhouse.operators import fetch_audit
 from reelhouse.plans.warehouse import bronze_records
+from reelhouse.sources.media_list import ids_to_fetch
 from reelhouse.sources.tables import new_run_folder, read_table, use_utc
 
 
@@ -102,9 +104,6 @@ def fn_extract_run_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fn_media_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct tracked media ids with their display names."""
-    from reelhouse.config import Settings
-    from reelhouse.functions.values import media_name
-
     use_utc(spark)
     prefix = Settings().name_prefix
     return (
@@ -146,9 +145,7 @@ def reconcile_logs_with_bronze(spark: SparkSession, tables_dir: str) -> DataFram
 def source_media_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct media ids to fetch from the configured lists (exact text, no NULL or empty ids)."""
     use_utc(spark)
-    from reelhouse.operators.bronze_stats import tracked_ids
-
-    return tracked_ids(read_table(spark, tables_dir, "tracked_media"))
+    return ids_to_fetch(read_table(spark, tables_dir, "tracked_media"))
 
 
 def project_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
