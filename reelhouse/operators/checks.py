@@ -17,15 +17,16 @@ def daily_completeness(fact: DataFrame, dim_media: DataFrame) -> DataFrame:
     expected is the number of distinct non-NULL media in dim_media; the spine
     is generated from the two bounds, so dates with no rows appear with 0.
     """
-    dated = fact.filter(F.col("engagement_date").isNotNull())
     expected = dim_media.filter(F.col("media_id").isNotNull()).agg(F.count_distinct("media_id")).scalar()
-    spine = dated.agg(
-        F.explode(F.sequence(F.min("engagement_date"), F.max("engagement_date"))).alias("engagement_date")
-    )
     counts = (
-        dated.filter(F.col("media_id").isNotNull())
+        fact.filter(F.col("engagement_date").isNotNull())
         .groupBy("engagement_date")
-        .agg(F.count(F.lit(1)).alias("row_count"))
+        .agg(F.count_if(F.col("media_id").isNotNull()).alias("row_count"))
+    )
+    # The spine comes from the per-date counts (one row per date), so the fact
+    # is aggregated once and the spine's bounds cost nothing extra.
+    spine = counts.agg(
+        F.explode(F.sequence(F.min("engagement_date"), F.max("engagement_date"))).alias("engagement_date")
     )
     return (
         spine.join(counts, "engagement_date", "left")

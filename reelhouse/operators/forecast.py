@@ -1,67 +1,67 @@
 """Per-media models of the daily snapshots: a trend forecast and a robust anomaly flag.
 
-Both fit one small model per media from aggregates (sums for least squares,
-percentile sketches for median and spread), so the work is a partial
-aggregation per media and no media's history is ever collected in one place.
+Both fit one small model per media with window aggregates partitioned by
+media: the fact is shuffled once by media id, every statistic of a media is
+computed inside its partition (which holds one row per date), and no media's
+history is collected in one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Scale factor that turns the median absolute deviation into a standard deviation
 # for normally distributed data.
 MAD_TO_SIGMA = 1.4826
 
-
-def _history(fact: DataFrame, measure: str, lookback_days: int | None) -> DataFrame:
-    dated = fact.filter(F.col("media_id").isNotNull() & F.col("engagement_date").isNotNull() & F.col(measure).isNotNull())
-    if lookback_days:
-        last = dated.groupBy("media_id").agg(F.max("engagement_date").alias("last_date"))
-        dated = dated.join(last, "media_id").filter(F.datediff("last_date", "engagement_date") < lookback_days).drop("last_date")
-    return dated
+def _dated(fact: DataFrame, measure: str) -> DataFrame:
+    return fact.filter(
+        F.col("media_id").isNotNull() & F.col("engagement_date").isNotNull() & F.col(measure).isNotNull()
+    )
 
 
 def forecast_loads(fact: DataFrame, horizon: int = 7, lookback_days: int = 28, min_points: int = 3) -> DataFrame:
     """Linear-trend forecast of load_count for the next `horizon` dates after each media's last.
 
-    x is days since the media's first date in the window; the least-squares
-    line comes from n, sums of x, y, xy and xx.  The interval is +-1.96
-    residual standard deviations; forecasts are clipped at zero.
+    The line is fitted by least squares to the media's snapshots of the last
+    `lookback_days` days (x = days since the window's first date); the
+    interval is +-1.96 residual standard deviations; forecasts are clipped at
+    zero.
     """
-    hist = _history(fact, "load_count", lookback_days)
-    first = hist.groupBy("media_id").agg(F.min("engagement_date").alias("x0"))
-    pts = hist.join(first, "media_id").select(
-        "media_id",
-        "engagement_date",
-        F.datediff("engagement_date", "x0").cast("double").alias("x"),
-        F.col("load_count").cast("double").alias("y"),
-        "x0",
-    )
-    fit = pts.groupBy("media_id", "x0").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.max("engagement_date").alias("last_date"),
+    by_media = Window.partitionBy("media_id")
+    hist = (
+        _dated(fact, "load_count")
+        .select("media_id", "engagement_date", F.col("load_count").cast("double").alias("y"))
+        .withColumn("last_date", F.max("engagement_date").over(by_media))
+        .filter(F.datediff("last_date", "engagement_date") < lookback_days)
+        .withColumn("x0", F.min("engagement_date").over(by_media))
+        .withColumn("x", F.datediff("engagement_date", "x0").cast("double"))
     )
+    n = F.count(F.lit(1)).over(by_media)
+    sx, sy = F.sum("x").over(by_media), F.sum("y").over(by_media)
+    sxy, sxx = F.sum(F.col("x") * F.col("y")).over(by_media), F.sum(F.col("x") * F.col("x")).over(by_media)
+    fitted = hist.select("*", n.alias("n"), sx.alias("sx"), sy.alias("sy"), sxy.alias("sxy"), sxx.alias("sxx"))
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    fit = fit.filter(F.col("n") >= min_points).withColumn("slope", slope).withColumn(
+    fitted = fitted.withColumn("slope", slope).withColumn(
         "intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n")
     )
-    resid = pts.join(fit.select("media_id", "slope", "intercept"), "media_id").groupBy("media_id").agg(
-        F.sum(F.pow(F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x")), 2)).alias("sse")
-    )
-    model = fit.join(resid, "media_id").withColumn(
-        "sigma", F.sqrt(F.col("sse") / F.greatest(F.col("n") - 2, F.lit(1)))
-    )
-    steps = model.select(
-        "media_id", "x0", "last_date", "slope", "intercept", "sigma", "n",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"),
+    resid2 = F.pow(F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x")), 2)
+    model = (
+        fitted.groupBy("media_id")
+        .agg(
+            F.first("x0").alias("x0"),
+            F.first("last_date").alias("last_date"),
+            F.first("slope").alias("slope"),
+            F.first("intercept").alias("intercept"),
+            F.first("n").alias("n"),
+            F.sum(resid2).alias("sse"),
+        )
+        .filter(F.col("n") >= min_points)
+        .withColumn("sigma", F.sqrt(F.col("sse") / F.greatest(F.col("n") - 2, F.lit(1))))
     )
+    steps = model.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     date = F.date_add("last_date", F.col("horizon"))
     point = F.col("intercept") + F.col("slope") * F.datediff(date, "x0").cast("double")
     return steps.select(
@@ -78,32 +78,37 @@ def forecast_loads(fact: DataFrame, horizon: int = 7, lookback_days: int = 28, m
 def anomalous_days(fact: DataFrame, threshold: float = 3.5, min_points: int = 7) -> DataFrame:
     """Media-days whose loads or plays are far from that media's median, in robust z units.
 
-    The normal pattern of a media is the median and the median absolute
-    deviation of its daily values (from percentile sketches); a day is flagged
-    when |value - median| / (1.4826 * MAD) exceeds the threshold.
+    A media's normal pattern is the median and the median absolute deviation
+    (MAD) of its daily values; a day is flagged when
+    |value - median| / (1.4826 * MAD) exceeds the threshold.  Both measures
+    are unpivoted first, so the whole job is one shuffle by media.
     """
-    out = None
-    for measure in ("load_count", "play_count"):
-        hist = _history(fact, measure, None).select("media_id", "engagement_date", F.col(measure).cast("double").alias("v"))
-        med = hist.groupBy("media_id").agg(
-            F.percentile_approx("v", 0.5, 10000).alias("median"), F.count(F.lit(1)).alias("n")
-        )
-        dev = hist.join(med, "media_id").withColumn("dev", F.abs(F.col("v") - F.col("median")))
-        mad = dev.groupBy("media_id").agg(F.percentile_approx("dev", 0.5, 10000).alias("mad"))
-        scored = (
-            dev.join(mad, "media_id")
-            .filter((F.col("n") >= min_points) & (F.col("mad") > 0))
-            .withColumn("robust_z", (F.col("v") - F.col("median")) / (F.lit(MAD_TO_SIGMA) * F.col("mad")))
-            .filter(F.abs(F.col("robust_z")) > threshold)
-            .select(
-                "media_id",
-                "engagement_date",
-                F.lit(measure).alias("measure"),
-                F.col("v").alias("value"),
-                F.col("median").alias("typical_value"),
-                "robust_z",
-                F.when(F.col("robust_z") > 0, F.lit("high")).otherwise(F.lit("low")).alias("direction"),
+    dated = fact.filter(F.col("media_id").isNotNull() & F.col("engagement_date").isNotNull())
+    long = dated.select(
+        "media_id",
+        "engagement_date",
+        F.explode(
+            F.array(
+                F.struct(F.lit("load_count").alias("measure"), F.col("load_count").cast("double").alias("v")),
+                F.struct(F.lit("play_count").alias("measure"), F.col("play_count").cast("double").alias("v")),
             )
-        )
-        out = scored if out is None else out.unionByName(scored)
-    return out
+        ).alias("m"),
+    ).select("media_id", "engagement_date", "m.measure", "m.v").filter(F.col("v").isNotNull())
+    w = Window.partitionBy("media_id", "measure")
+    scored = (
+        long.withColumn("median", F.percentile_approx("v", 0.5, 10000).over(w))
+        .withColumn("n", F.count(F.lit(1)).over(w))
+        .withColumn("dev", F.abs(F.col("v") - F.col("median")))
+        .withColumn("mad", F.percentile_approx("dev", 0.5, 10000).over(w))
+        .filter((F.col("n") >= min_points) & (F.col("mad") > 0))
+        .withColumn("robust_z", (F.col("v") - F.col("median")) / (F.lit(MAD_TO_SIGMA) * F.col("mad")))
+    )
+    return scored.filter(F.abs(F.col("robust_z")) > threshold).select(
+        "media_id",
+        "engagement_date",
+        "measure",
+        F.col("v").alias("value"),
+        F.col("median").alias("typical_value"),
+        "robust_z",
+        F.when(F.col("robust_z") > 0, F.lit("high")).otherwise(F.lit("low")).alias("direction"),
+    )
