@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions.values import utc_date
+from reelhouse.functions.values import run_date_from_text, run_date_text, utc_date
 from reelhouse.sources.media_list import ids_to_fetch
 
 
@@ -64,7 +64,7 @@ def untracked_media(bronze: DataFrame, tracked: DataFrame) -> DataFrame:
     """Media that bronze holds although no configured list tracks them."""
     landed = (
         bronze.filter(F.col("media_id").isNotNull())
-        .withColumn("run_date", F.try_to_date(F.regexp_extract("source_file", r"run_date=([0-9-]*)", 1), "yyyy-M-d"))
+        .withColumn("run_date", run_date_from_text(run_date_text("source_file")))
         .groupBy("media_id")
         .agg(F.count(F.lit(1)).alias("records"), F.max("run_date").alias("last_run_date"))
     )
@@ -78,8 +78,10 @@ def stale_tracked_media(silver: DataFrame, tracked: DataFrame, days: int = 7) ->
     media never landed.
     """
     dated = silver.filter(F.col("media_id").isNotNull() & F.col("run_date").isNotNull())
-    newest = dated.agg(F.max("run_date")).scalar()
     last = dated.groupBy("media_id").agg(F.max("run_date").alias("last_run_date"))
+    # The newest run date is the maximum of the per-media maxima: the same
+    # aggregate serves both, so bronze is scanned once.
+    newest = last.agg(F.max("last_run_date")).scalar()
     return (
         tracked_ids(tracked)
         .join(last, "media_id", "left")

@@ -179,6 +179,14 @@ SELECT engagement_date, CAST(max(n) AS BIGINT) AS n,
 FROM r GROUP BY engagement_date
 """
 
+TOP_BY_HOURS = FACT_CTE + """
+SELECT r.engagement_date, r.rank, r.media_id, d.media_name, r.hours_watched, r.load_count, r.play_count
+FROM (SELECT *, row_number() OVER (PARTITION BY engagement_date ORDER BY hours_watched DESC, media_id) AS rank
+      FROM fact WHERE media_id IS NOT NULL AND engagement_date IS NOT NULL AND hours_watched IS NOT NULL) r
+LEFT JOIN dim_media d ON r.media_id = d.media_id
+WHERE r.rank <= 10
+"""
+
 HEAVY_MEDIA = """
 SELECT media_id, count(*) AS approx_rows FROM bronze_media_stats WHERE media_id IS NOT NULL
 GROUP BY media_id
@@ -228,6 +236,24 @@ SELECT source_file, media_id, list_sort(reasons) AS reasons FROM q WHERE len(rea
 """
 
 
+STALE_TRACKED = f"WITH {SILVER_CTE.strip()} " + """,
+last AS (SELECT media_id, max(run_date) AS last_run_date FROM silver
+         WHERE media_id IS NOT NULL AND run_date IS NOT NULL GROUP BY media_id),
+newest AS (SELECT max(last_run_date) AS d FROM last),
+ids AS (SELECT media_id, list_sort(list(DISTINCT list_name)) AS list_names FROM tracked_media
+        WHERE media_id IS NOT NULL AND media_id <> '' GROUP BY media_id)
+SELECT i.media_id, i.list_names, l.last_run_date, CAST(n.d - l.last_run_date AS INTEGER) AS days_since_landed
+FROM ids i LEFT JOIN last l USING (media_id), newest n
+WHERE l.last_run_date IS NULL OR l.last_run_date <= n.d - 7
+"""
+
+UNTRACKED_MEDIA = f"""
+SELECT media_id, count(*) AS records, max({_ymd("regexp_extract(source_file, 'run_date=([0-9-]*)', 1)")}) AS last_run_date
+FROM bronze_media_stats b
+WHERE media_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM tracked_media t WHERE t.media_id = b.media_id)
+GROUP BY media_id
+"""
+
 # A fetch batch: distinct requests with the UTC run date of their run.
 REQUESTS_CTE = f"""
 WITH runs AS (
@@ -388,6 +414,7 @@ def oracle_queries() -> dict[str, str]:
         "media_day_gaps": DAY_GAPS,
         "approx_play_rate_quantiles": PLAY_RATE_QUANTILES,
         "approx_heavy_media": HEAVY_MEDIA,
+        "top_media_by_hours_watched": TOP_BY_HOURS,
         "duplicate_bronze_keys": DUPLICATE_KEYS,
         "cross_midnight_records": CROSS_MIDNIGHT,
         "dim_media_first_seen": FIRST_SEEN_DIM,
@@ -408,4 +435,6 @@ def oracle_queries() -> dict[str, str]:
         "resume_failed_ingestion": RESUME_LIST,
         "reconcile_logs_with_bronze": MISSING_LOGGED_FILES,
         "source_media_list": MEDIA_TO_FETCH,
+        "stale_tracked_media": STALE_TRACKED,
+        "untracked_bronze_media": UNTRACKED_MEDIA,
     }
