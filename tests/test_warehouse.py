@@ -99,3 +99,15 @@ def test_sorted_reports_keep_their_order(spark, tables):
     listing = [(r.engagement_date, r.media_id) for r in reports.sort_fact_listing(spark, tables).collect()]
     key = [(d is None, -(d.toordinal() if d else 0), m is None, m or "") for d, m in listing]
     assert key == sorted(key)
+
+
+def test_written_layers_have_the_declared_schemas(spark, tables):
+    from reelhouse.schemas import DIM_MEDIA, DIM_VISITOR, FACT, SILVER
+
+    warehouse.build_warehouse(spark, tables)
+    db = Settings().database
+    for name, schema in (("dim_media", DIM_MEDIA), ("dim_visitor", DIM_VISITOR), ("fact_media_engagement", FACT)):
+        got = [(f.name, f.dataType) for f in spark.table(f"{db}.{name}").schema.fields]
+        assert got == [(f.name, f.dataType) for f in schema.fields], name
+    silver = warehouse.build_silver_layer(spark, tables)
+    assert [(f.name, f.dataType) for f in silver.schema.fields] == [(f.name, f.dataType) for f in SILVER.fields]
