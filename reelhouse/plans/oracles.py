@@ -180,7 +180,7 @@ FROM r GROUP BY engagement_date
 """
 
 TOP_BY_HOURS = FACT_CTE + """
-SELECT r.engagement_date, r.rank, r.media_id, d.media_name, r.hours_watched, r.load_count, r.play_count
+SELECT r.engagement_date, CAST(r.rank AS INTEGER) AS rank, r.media_id, d.media_name, r.hours_watched, r.load_count, r.play_count
 FROM (SELECT *, row_number() OVER (PARTITION BY engagement_date ORDER BY hours_watched DESC, media_id) AS rank
       FROM fact WHERE media_id IS NOT NULL AND engagement_date IS NOT NULL AND hours_watched IS NOT NULL) r
 LEFT JOIN dim_media d ON r.media_id = d.media_id

@@ -10,19 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
 from reelhouse.config import Settings
 from reelhouse.operators import gold
 from reelhouse.operators.silver import build_silver
 from reelhouse.schemas import FACT, SILVER
+from reelhouse.sources.tables import path_exists
 
 
 def _survivors(spark: SparkSession, path: str, dates: DataFrame) -> DataFrame:
-    try:
-        current = spark.read.schema(SILVER).parquet(path)
-    except AnalysisException:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], SILVER)
+    current = spark.read.schema(SILVER).parquet(path)
     touched = current.join(dates, current["run_date"].eqNullSafe(dates["run_date"]), "left_semi")
     return touched.select(*SILVER.fieldNames())
 
