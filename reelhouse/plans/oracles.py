@@ -254,6 +254,30 @@ WHERE media_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM tracked_media t WHERE t
 GROUP BY media_id
 """
 
+LAYER_COUNTS = FACT_CTE + """
+SELECT 'bronze' AS layer, (SELECT count(*) FROM bronze_media_stats) AS row_count
+UNION ALL SELECT 'silver', (SELECT count(*) FROM silver)
+UNION ALL SELECT 'dim_media', (SELECT count(*) FROM dim_media)
+UNION ALL SELECT 'dim_visitor', 1
+UNION ALL SELECT 'fact', (SELECT count(*) FROM fact)
+"""
+
+REGISTERED_TABLES = FACT_CTE + """
+SELECT 'dim_media' AS table_name, (SELECT count(*) FROM dim_media) AS row_count, 5 AS column_count
+UNION ALL SELECT 'dim_visitor', 1, 6
+UNION ALL SELECT 'fact_media_engagement', (SELECT count(*) FROM fact), 12
+"""
+
+RUNBOOK_COUNTS = FACT_CTE + """
+SELECT 'rows_by_date' AS query_name, (SELECT count(DISTINCT coalesce(CAST(engagement_date AS VARCHAR), '~')) FROM fact) AS row_count
+UNION ALL SELECT 'dim_media', (SELECT count(*) FROM dim_media)
+UNION ALL SELECT 'dim_visitor', 1
+UNION ALL SELECT 'fact_listing', (SELECT count(*) FROM fact)
+UNION ALL SELECT 'star_join', (SELECT count(*) FROM fact f JOIN dim_media d ON f.media_id = d.media_id)
+"""
+
+DEFAULT_VISITOR = "SELECT CAST(1 AS BIGINT) AS matches, CAST(1 AS BIGINT) AS total_rows, true AS is_valid"
+
 # A fetch batch: distinct requests with the UTC run date of their run.
 REQUESTS_CTE = f"""
 WITH runs AS (
@@ -436,5 +460,10 @@ def oracle_queries() -> dict[str, str]:
         "reconcile_logs_with_bronze": MISSING_LOGGED_FILES,
         "source_media_list": MEDIA_TO_FETCH,
         "stale_tracked_media": STALE_TRACKED,
+        "agg_layer_counts": LAYER_COUNTS,
+        "register_warehouse_catalog": REGISTERED_TABLES,
+        "catalog_external_tables": REGISTERED_TABLES,
+        "run_runbook_checks": RUNBOOK_COUNTS,
+        "check_default_visitor": DEFAULT_VISITOR,
         "untracked_bronze_media": UNTRACKED_MEDIA,
     }
