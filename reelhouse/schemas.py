@@ -1,4 +1,4 @@
-"""Column layouts of every layer.  Column order is part of each table's contract."""
+"""Column layouts of every layer.  Column order is part of each table's definition."""
 
 from pyspark.sql import types as T
 
