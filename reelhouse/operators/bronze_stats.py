@@ -93,3 +93,47 @@ def stale_tracked_media(silver: DataFrame, tracked: DataFrame, days: int = 7) ->
             F.datediff(newest, F.col("last_run_date")).alias("days_since_landed"),
         )
     )
+
+
+def file_inventory(bronze: DataFrame) -> DataFrame:
+    """Per run-date text of the path: files, records and how many files are one-record documents.
+
+    Tells where compaction still has work: document files cost one open per
+    record.  Paths without a run date form the '' group.
+    """
+    per_file = bronze.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("records"), F.count("media_id").alias("readable")
+    )
+    return (
+        per_file.withColumn("run_date_string", run_date_text("source_file"))
+        .withColumn("is_document", F.col("source_file").endswith("/data.json"))
+        .groupBy("run_date_string")
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.sum("records").alias("records"),
+            F.sum("readable").alias("readable_records"),
+            F.count_if("is_document").alias("document_files"),
+            F.count_if(~F.col("is_document")).alias("lines_files"),
+        )
+    )
+
+
+def tracked_id_issues(tracked: DataFrame) -> DataFrame:
+    """Configured list entries whose id will not fetch cleanly, one row per entry and issue.
+
+    Issues: 'null_id', 'empty_id', 'padded' (leading or trailing white space),
+    'upper_case', and 'listed_twice' (the same exact id more than once in one
+    list).  Ids are compared as exact text.
+    """
+    per_entry = tracked.groupBy("list_name", "media_id").agg(F.count(F.lit(1)).alias("entries"))
+    m = F.col("media_id")
+    issues = F.array(
+        F.when(m.isNull(), F.lit("null_id")),
+        F.when(m == "", F.lit("empty_id")),
+        F.when(m != F.regexp_replace(m, r"^\s+|\s+$", ""), F.lit("padded")),
+        F.when(m != F.lower(m), F.lit("upper_case")),
+        F.when(F.col("entries") > 1, F.lit("listed_twice")),
+    )
+    return per_entry.select(
+        "list_name", "media_id", "entries", F.explode(F.filter(issues, lambda i: i.isNotNull())).alias("issue")
+    )

@@ -278,6 +278,26 @@ UNION ALL SELECT 'star_join', (SELECT count(*) FROM fact f JOIN dim_media d ON f
 
 DEFAULT_VISITOR = "SELECT CAST(1 AS BIGINT) AS matches, CAST(1 AS BIGINT) AS total_rows, true AS is_valid"
 
+FILE_INVENTORY = """
+WITH per_file AS (SELECT source_file, count(*) AS records, count(media_id) AS readable
+                  FROM bronze_media_stats GROUP BY source_file)
+SELECT regexp_extract(source_file, 'run_date=([0-9-]*)', 1) AS run_date_string, count(*) AS files,
+       sum(records) AS records, sum(readable) AS readable_records,
+       count(*) FILTER (WHERE ends_with(source_file, '/data.json')) AS document_files,
+       count(*) FILTER (WHERE NOT ends_with(source_file, '/data.json')) AS lines_files
+FROM per_file GROUP BY 1
+"""
+
+TRACKED_ID_ISSUES = """
+WITH e AS (SELECT list_name, media_id, count(*) AS entries FROM tracked_media GROUP BY list_name, media_id)
+SELECT list_name, media_id, entries, 'null_id' AS issue FROM e WHERE media_id IS NULL
+UNION ALL SELECT list_name, media_id, entries, 'empty_id' FROM e WHERE media_id = ''
+UNION ALL SELECT list_name, media_id, entries, 'padded' FROM e
+  WHERE media_id <> regexp_replace(media_id, '^\\s+|\\s+$', '', 'g')
+UNION ALL SELECT list_name, media_id, entries, 'upper_case' FROM e WHERE media_id <> lower(media_id)
+UNION ALL SELECT list_name, media_id, entries, 'listed_twice' FROM e WHERE entries > 1
+"""
+
 # A fetch batch: distinct requests with the UTC run date of their run.
 REQUESTS_CTE = f"""
 WITH runs AS (
@@ -460,6 +480,8 @@ def oracle_queries() -> dict[str, str]:
         "reconcile_logs_with_bronze": MISSING_LOGGED_FILES,
         "source_media_list": MEDIA_TO_FETCH,
         "stale_tracked_media": STALE_TRACKED,
+        "bronze_file_inventory": FILE_INVENTORY,
+        "check_tracked_media_ids": TRACKED_ID_ISSUES,
         "agg_layer_counts": LAYER_COUNTS,
         "register_warehouse_catalog": REGISTERED_TABLES,
         "catalog_external_tables": REGISTERED_TABLES,

@@ -214,3 +214,15 @@ def project_fact_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver narrowed and renamed to the fact's columns, before one row per key is kept."""
     s = _settings(spark)
     return gold.fact_columns(silver_of(spark, tables_dir, s))
+
+
+def bronze_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, records and one-record documents per run date of bronze."""
+    use_utc(spark)
+    return bronze_stats.file_inventory(bronze_records(spark, tables_dir))
+
+
+def check_tracked_media_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Configured list entries with ids that are NULL, empty, padded, upper case or listed twice."""
+    use_utc(spark)
+    return bronze_stats.tracked_id_issues(read_table(spark, tables_dir, "tracked_media"))
