@@ -182,3 +182,20 @@ def test_default_visitor_check(spark, settings):
     altered = good.withColumn("country", F.lit("US"))
     assert not checks.default_visitor(altered, settings).first().is_valid
     assert not checks.default_visitor(good.limit(0), settings).first().is_valid
+
+
+def test_number_leaves_written_by_other_writers_keep_their_text(spark, settings, scratch_dir):
+    import os
+
+    folder = f"{scratch_dir}/bronze/run_date=2024-01-05/media_id=m9"
+    os.makedirs(folder)
+    # Made-up envelope for the test, with the body parsed into JSON numbers as another writer would.
+    body = '{"load_count":12000000,"play_count":3,"play_rate":0.00025,"hours_watched":0.0007,"engagement":1.5,"visitors":2}'
+    with open(f"{folder}/data.json", "w") as fh:
+        fh.write(json.dumps({"media_id": "m9", "status_code": 200, "ingested_at": "2024-01-05T06:00:00+00:00",
+                             "response_text": body, "response_json": json.loads(body)}, indent=2))
+    bronze = scan_bronze(spark, f"{scratch_dir}/bronze")
+    leaves = bronze.first().response_json
+    assert (leaves.play_rate, leaves.hours_watched, leaves.load_count) == ("0.00025", "0.0007", "12000000")
+    r = build_silver(bronze, settings.clock_col()).first()
+    assert (r.play_rate, r.hours_watched, r.load_count) == (0.00025, 0.0007, 12000000)
