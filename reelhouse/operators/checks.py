@@ -102,7 +102,7 @@ def play_rate_consistency(fact: DataFrame, tolerance: float = 0.0001) -> DataFra
     )
 
 
-def quarantine(silver_with_leaves: DataFrame) -> DataFrame:
+def quarantine(bronze: DataFrame) -> DataFrame:
     """Records that cannot give a clean fact row, with their reasons.
 
     Takes bronze rows (raw leaves) and types them in the same pass; silver and
@@ -123,6 +123,6 @@ def quarantine(silver_with_leaves: DataFrame) -> DataFrame:
     )
     kept = F.array_sort(F.filter(reasons, lambda r: r.isNotNull()))
     return (
-        silver_with_leaves.select("source_file", F.col("media_id").cast("string").alias("media_id"), kept.alias("reasons"))
+        bronze.select("source_file", F.col("media_id").cast("string").alias("media_id"), kept.alias("reasons"))
         .filter(F.size("reasons") > 0)
     )
