@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelhouse.config import Settings
 from reelhouse.operators.silver import build_silver
 from reelhouse.schemas import BRONZE, BRONZE_READ
-from reelhouse.sources.bronze import _envelope
+from reelhouse.sources.bronze import envelope_rows
 
 
 def bronze_record_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def bronze_json_stream(spark: SparkSession, folder: str, max_files: int | None =
     reader = spark.readStream.schema(BRONZE_READ).option("pathGlobFilter", "*.json")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return _envelope(reader.json(folder))
+    return envelope_rows(reader.json(folder))
 
 
 def start_silver_stream(
