@@ -417,7 +417,7 @@ entries AS (SELECT list_name, media_id, min(added_at) AS added_at FROM tracked_m
             WHERE media_id IS NOT NULL AND media_id <> '' GROUP BY list_name, media_id)
 SELECT DISTINCT s.run_date, s.list_name, e.media_id
 FROM stopped s JOIN entries e USING (list_name)
-WHERE e.added_at < CAST(s.run_date + 1 AS TIMESTAMPTZ)
+WHERE e.added_at < timezone('UTC', CAST(s.run_date + 1 AS TIMESTAMP))
   AND NOT EXISTS (SELECT 1 FROM written w WHERE w.run_date = s.run_date AND w.list_name = s.list_name
                   AND w.key = 'bronze/media_stats/run_date=' || strftime(s.run_date, '%Y-%m-%d') || '/media_id=' || e.media_id || '/data.json')
 """
