@@ -17,16 +17,23 @@ _NUMBER_TOKEN = r'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one well-formed JSON object (no trailing text)."""
+    """True when the text is one well-formed JSON object (no trailing text).
+
+    json_object_keys streams over the top level only (NULL for anything that
+    is not an object), which is cheaper than building the whole value.
+    """
     trimmed = F.trim(text)
-    return F.try_parse_json(text).isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
+    return F.json_object_keys(text).isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
 
 
 def body_measures(text: Column | str) -> Column:
     """The six measures of a body as text, or NULL when the body is not a JSON object.
 
     A string value gives its contents, a number its text as written, and an
-    absent name or JSON null gives NULL.  Other fields are ignored.
+    absent name or JSON null gives NULL.  Other fields are ignored.  The
+    written text is used only when it denotes the same number from_json
+    found for the top-level name, so a nested or repeated name cannot leak
+    in; otherwise from_json's text stands.
     """
     t = F.col(text) if isinstance(text, str) else text
     parsed = F.from_json(t, BODY_TEXT)
@@ -34,7 +41,8 @@ def body_measures(text: Column | str) -> Column:
     for name in MEASURE_FIELDS:
         raw = F.regexp_extract(t, _NUMBER_TOKEN.format(name=name), 1)
         leaf = parsed[name]
-        fields.append(F.when(leaf.isNotNull(), F.when(raw != "", raw).otherwise(leaf)).alias(name))
+        same = F.coalesce(raw.try_cast("double") == leaf.try_cast("double"), F.lit(False))
+        fields.append(F.when(leaf.isNotNull(), F.when((raw != "") & same, raw).otherwise(leaf)).alias(name))
     return F.when(is_json_object(t), F.struct(*fields))
 
 

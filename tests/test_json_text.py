@@ -31,7 +31,7 @@ def brute_force_measures(text):
     for name in MEASURE_FIELDS:
         v = body.get(name)
         if isinstance(v, (dict, list)):
-            v = json.dumps(v, separators=(",", ":"))
+            v = json.dumps(json.loads(text)[name], separators=(",", ":"))
         elif isinstance(v, bool):
             v = "true" if v else "false"
         out.append(v)
@@ -48,6 +48,8 @@ ODD_BODIES = [
     "[1, 2]",
     '"just text"',
     '{"load_count": 1} trailing',
+    '{"load_count":1,"load_count":2}',
+    '{"x":{"load_count":5},"load_count":7,"visitors":{"n":1}}',
     None,
 ]
 
