@@ -58,11 +58,6 @@ def build_dim_media(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dim_media_of(spark, tables_dir, _settings(spark))
 
 
-def build_dim_visitor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The visitor dimension (default member only)."""
-    return gold.build_dim_visitor(spark, _settings(spark))
-
-
 def dim_media_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Media dimension stamped with each media's first and last ingestion."""
     s = _settings(spark)

@@ -141,10 +141,25 @@ def register_warehouse_catalog(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def catalog_create_database(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the warehouse database when missing; report whether it was already there."""
+    """Create the warehouse database when missing, then register gold built from the tables in it.
+
+    Returns one row: the database name and whether it existed before the call.
+    """
     settings = _start(spark)
     root = new_run_folder(spark, "catalog")
-    return catalog.create_database(spark, settings.database, f"{root}/{settings.database}.db")
+    created = catalog.create_database(spark, settings.database, f"{root}/catalog/{settings.database}.db")
+    paths = GoldPaths(f"{root}/gold")
+    refresh_gold(spark, silver_of(spark, tables_dir, settings), paths, settings)
+    catalog.register_gold(spark, settings.database, paths.root)
+    return created
+
+
+def build_dim_visitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visitor dimension as the gold build over the bronze records writes it."""
+    settings = _start(spark)
+    paths = GoldPaths(f"{new_run_folder(spark, 'gold')}/gold")
+    refresh_gold(spark, silver_of(spark, tables_dir, settings), paths, settings)
+    return spark.read.parquet(paths.dim_visitor)
 
 
 def run_runbook_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
