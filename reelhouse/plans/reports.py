@@ -1,7 +1,9 @@
 """Reports and checks over silver and the fact, computed lazily from the bronze records.
 
-None of these writes a layer: each is one Spark plan from the bronze scan to
-the answer, so Catalyst prunes every column the report does not use.
+Apart from the quarantine, which is kept as its own table, none of these
+writes a layer: each is one Spark plan from the bronze scan to the answer, so
+Catalyst prunes every column the report does not use.  On a registered
+warehouse, call the operators on the gold tables instead.
 """
 
 from __future__ import annotations
