@@ -46,10 +46,13 @@ def fetch_media_stats(
     timeout: float = 30.0,
     transport: Transport | None = None,
     carry: tuple[str, ...] = (),
+    threads_per_task: int = 4,
 ) -> DataFrame:
     """One GET per row of `ids` (column media_id; other columns are passed to the transport).
 
-    Columns named in `carry` are copied from each request row to its answer.
+    `concurrency` tasks each keep up to `threads_per_task` requests in flight,
+    so the API sees at most concurrency * threads_per_task at once.  Columns
+    named in `carry` are copied from each request row to its answer.
     """
     send = transport or urllib_transport
     carried = [(c, ids.schema[c].dataType.simpleString()) for c in carry]
@@ -57,22 +60,27 @@ def fetch_media_stats(
     names = [c for c, _ in carried] + ["media_id", "endpoint", "status_code", "fetched_at", "response_text", "error"]
 
     def fetch(batches):
+        from concurrent.futures import ThreadPoolExecutor
+
         import pandas as pd
 
         headers = {"Authorization": f"Bearer {token}", "Accept": "application/json"}
-        for pdf in batches:
-            out = []
-            for row in pdf.to_dict("records"):
-                media_id = row["media_id"]
-                url = url_template.format(media_id=media_id)
-                try:
-                    status, text = send(url, headers, timeout, row)
-                    error = None
-                except Exception as exc:  # transport failure: no answer
-                    status, text, error = None, None, f"{type(exc).__name__}: {exc}"
-                stamp = datetime.now(timezone.utc).isoformat(timespec="microseconds")
-                out.append((*[row[c] for c in carry], media_id, url, status, stamp, text, error))
-            yield pd.DataFrame(out, columns=names).astype({"status_code": "Int32"})
+
+        def one(row):
+            media_id = row["media_id"]
+            url = url_template.format(media_id=media_id)
+            try:
+                status, text = send(url, headers, timeout, row)
+                error = None
+            except Exception as exc:  # transport failure: no answer
+                status, text, error = None, None, f"{type(exc).__name__}: {exc}"
+            stamp = datetime.now(timezone.utc).isoformat(timespec="microseconds")
+            return (*[row[c] for c in carry], media_id, url, status, stamp, text, error)
+
+        with ThreadPoolExecutor(max_workers=max(1, threads_per_task)) as pool:
+            for pdf in batches:
+                out = list(pool.map(one, pdf.to_dict("records")))
+                yield pd.DataFrame(out, columns=names).astype({"status_code": "Int32"})
 
     return ids.repartition(concurrency).mapInPandas(fetch, ddl)
 
