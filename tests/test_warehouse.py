@@ -111,3 +111,22 @@ def test_written_layers_have_the_declared_schemas(spark, tables):
         assert got == [(f.name, f.dataType) for f in schema.fields], name
     silver = warehouse.build_silver_layer(spark, tables)
     assert [(f.name, f.dataType) for f in silver.schema.fields] == [(f.name, f.dataType) for f in SILVER.fields]
+
+
+def test_reads_by_name_see_rewritten_gold(spark, tables, scratch_dir):
+    from reelhouse.operators.silver import build_silver
+    from reelhouse.sources import catalog
+
+    settings = Settings().resolve(spark)
+    silver = build_silver(spark.read.parquet(f"{tables}/bronze_media_stats.parquet"), settings.clock_col())
+    paths = warehouse.GoldPaths(f"{scratch_dir}/gold")
+    db = "rewrite_check"
+    catalog.create_database(spark, db, f"{scratch_dir}/catalog")
+    warehouse.refresh_gold(spark, silver, paths, settings)
+    catalog.register_gold(spark, db, paths.root)
+    before = spark.table(f"{db}.fact_media_engagement").count()
+    spark.table(f"{db}.fact_media_engagement").count()  # file listing now cached
+    warehouse.refresh_gold(spark, silver.filter(F.col("media_id").isNotNull()).limit(10), paths, settings)
+    catalog.register_gold(spark, db, paths.root)
+    after = spark.table(f"{db}.fact_media_engagement").count()
+    assert before > after > 0
