@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.config import Settings
 from reelhouse.operators.silver import build_silver
 from reelhouse.schemas import BRONZE, BRONZE_READ
-from reelhouse.sources.bronze import envelope_rows
+from reelhouse.sources.bronze import DOCUMENT_FILE, envelope_rows
 
 
 def bronze_record_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -27,6 +28,30 @@ def bronze_json_stream(spark: SparkSession, folder: str, max_files: int | None =
     return envelope_rows(reader.json(folder))
 
 
+def bronze_files_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """Every bronze file landing anywhere under root, in either layout, as it arrives.
+
+    `data.json` documents are read whole, every other `*.json` file as JSON
+    Lines, exactly like the batch scan; the checkpoint of the query that
+    consumes this stream remembers which files were done.
+    """
+
+    def reader(glob: str, multi_line: bool):
+        r = (
+            spark.readStream.schema(BRONZE_READ)
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", glob)
+            .option("multiLine", str(multi_line).lower())
+        )
+        if max_files:
+            r = r.option("maxFilesPerTrigger", max_files)
+        return r.json(root)
+
+    documents = envelope_rows(reader(DOCUMENT_FILE, True))
+    lines = envelope_rows(reader("*.json", False).filter(F.col("_metadata.file_name") != DOCUMENT_FILE))
+    return documents.unionByName(lines)
+
+
 def start_silver_stream(
     bronze: DataFrame, silver_path: str, checkpoint: str, settings: Settings, once: bool = False
 ) -> StreamingQuery:

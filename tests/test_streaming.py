@@ -95,3 +95,24 @@ def test_alert_stream_counts_failures_in_an_hour(spark, scratch_dir):
     assert {r.media_id for r in got} == {"a"}
     assert max(r.failures for r in got) == 3
     assert same_multiset(spark_rows(alerts.current_alerts(spark, out)), spark_rows(alerts.failure_windows(answers)))
+
+
+def test_files_stream_reads_both_layouts_once(spark, scratch_dir):
+    import json
+    import os
+
+    root, out, ckpt = f"{scratch_dir}/lake", f"{scratch_dir}/silver", f"{scratch_dir}/ckpt"
+    # Made-up bronze files for the test: two documents, then a JSON Lines file with three records.
+    for m in ("a", "b"):
+        os.makedirs(f"{root}/run_date=2024-01-01/media_id={m}")
+        with open(f"{root}/run_date=2024-01-01/media_id={m}/data.json", "w") as fh:
+            json.dump({"media_id": m, "status_code": 200, "response_json": {"load_count": "1"}}, fh, indent=2)
+    silver.start_silver_stream(silver.bronze_files_stream(spark, root), out, ckpt, SETTINGS).awaitTermination()
+    os.makedirs(f"{root}/run_date=2024-01-02")
+    with open(f"{root}/run_date=2024-01-02/part-00000.json", "w") as fh:
+        for m in ("c", "d", "e"):
+            fh.write(json.dumps({"media_id": m, "status_code": 200, "response_json": {"load_count": "2"}}) + "\n")
+    silver.start_silver_stream(silver.bronze_files_stream(spark, root), out, ckpt, SETTINGS).awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    assert sorted(r.media_id for r in rows) == ["a", "b", "c", "d", "e"]
+    assert {r.media_id: r.run_date.day for r in rows} == {"a": 1, "b": 1, "c": 2, "d": 2, "e": 2}
