@@ -20,14 +20,6 @@ def bronze_record_stream(spark: SparkSession, folder: str, max_files: int | None
     return reader.parquet(folder)
 
 
-def bronze_json_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Landed JSON Lines bronze files, read as they arrive, with each row's file path."""
-    reader = spark.readStream.schema(BRONZE_READ).option("pathGlobFilter", "*.json")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return envelope_rows(reader.json(folder))
-
-
 def bronze_files_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Every bronze file landing anywhere under root, in either layout, as it arrives.
 
