@@ -9,6 +9,7 @@ those date partitions are rewritten; the fact is derived from the survivors.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.config import Settings
@@ -18,12 +19,19 @@ from reelhouse.schemas import FACT, SILVER
 from reelhouse.sources.tables import path_exists
 
 
-def _survivors(spark: SparkSession, path: str, dates: DataFrame) -> DataFrame:
+def _survivors(spark: SparkSession, path: str, dates: list) -> DataFrame:
+    """Stored survivors of the given run dates (None stands for the NULL date).
+
+    The dates are literals on the partition column, so only their folders are
+    listed and read.
+    """
     if not path_exists(spark, path):
         return spark.createDataFrame([], SILVER)
-    current = spark.read.schema(SILVER).parquet(path)
-    touched = current.join(dates, current["run_date"].eqNullSafe(dates["run_date"]), "left_semi")
-    return touched.select(*SILVER.fieldNames())
+    known = [d for d in dates if d is not None]
+    wanted = F.col("run_date").isin(known)
+    if None in dates:
+        wanted = wanted | F.col("run_date").isNull()
+    return spark.read.schema(SILVER).parquet(path).filter(wanted).select(*SILVER.fieldNames())
 
 
 def start_fact_stream(
@@ -32,8 +40,9 @@ def start_fact_stream(
     """Upsert each (media, run date) as newer bronze records arrive."""
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        silver = build_silver(batch, settings.clock_col())
-        dates = silver.select("run_date").distinct()
+        silver = build_silver(batch, settings.clock_col()).persist()
+        # The dates one micro-batch touches are bounded by the days it spans.
+        dates = [r[0] for r in silver.select("run_date").distinct().collect()]
         merged = gold.latest_per_key(_survivors(spark, state_path, dates).unionByName(silver))
         staging = f"{state_path}_staging/epoch={epoch}"
         merged.select(*SILVER.fieldNames()).write.mode("overwrite").parquet(staging)
@@ -45,6 +54,7 @@ def start_fact_stream(
             .partitionBy("run_date")
             .parquet(state_path)
         )
+        silver.unpersist()
 
     return (
         bronze.writeStream.foreachBatch(upsert)
