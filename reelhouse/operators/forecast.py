@@ -112,3 +112,27 @@ def anomalous_days(fact: DataFrame, threshold: float = 3.5, min_points: int = 7)
         "robust_z",
         F.when(F.col("robust_z") > 0, F.lit("high")).otherwise(F.lit("low")).alias("direction"),
     )
+
+
+def backtest_forecast(fact: DataFrame, horizon: int = 7, lookback_days: int = 28) -> DataFrame:
+    """Held-out check of forecast_loads: fit on all but each media's last `horizon` days, score those.
+
+    One row per media with held-out snapshots: the points used for the fit,
+    the held-out points matched to a forecast date, the mean absolute error
+    and the share of held-out loads inside the forecast band.
+    """
+    dated = _dated(fact, "load_count").withColumn(
+        "cut", F.date_sub(F.max("engagement_date").over(Window.partitionBy("media_id")), horizon)
+    )
+    train = dated.filter(F.col("engagement_date") <= F.col("cut")).drop("cut")
+    held = dated.filter(F.col("engagement_date") > F.col("cut")).select(
+        "media_id", F.col("engagement_date").alias("forecast_date"), F.col("load_count").cast("double").alias("actual")
+    )
+    scored = forecast_loads(train, horizon, lookback_days).join(held, ["media_id", "forecast_date"])
+    inside = (F.col("actual") >= F.col("lower_loads")) & (F.col("actual") <= F.col("upper_loads"))
+    return scored.groupBy("media_id").agg(
+        F.first("history_points").alias("fit_points"),
+        F.count(F.lit(1)).alias("held_out_points"),
+        F.avg(F.abs(F.col("actual") - F.col("forecast_loads"))).alias("mean_abs_error"),
+        F.avg(inside.cast("double")).alias("band_coverage"),
+    )

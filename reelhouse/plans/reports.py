@@ -223,3 +223,8 @@ def check_tracked_media_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Configured list entries with ids that are NULL, empty, padded, upper case or listed twice."""
     use_utc(spark)
     return bronze_stats.tracked_id_issues(read_table(spark, tables_dir, "tracked_media"))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of the load forecast on each media's last seven days, held out from the fit."""
+    return forecast.backtest_forecast(fact_of(spark, tables_dir, _settings(spark)))

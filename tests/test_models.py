@@ -70,3 +70,39 @@ def test_anomalies_match_median_and_mad(fact_rows):
                 if abs(v - med) / (MAD_TO_SIGMA * mad) > 3.5:
                     want.add((media, d, measure))
     assert got == want
+
+
+def test_backtest_scores_the_held_out_week(fact_rows):
+    from reelhouse.operators.forecast import backtest_forecast
+
+    fact, rows = fact_rows
+    got = {r.media_id: r for r in backtest_forecast(fact).collect()}
+    checked = 0
+    for media, pts in _by_media(rows, "load_count").items():
+        last = max(d for d, _ in pts)
+        cut = last - dt.timedelta(days=7)
+        train = [(d, y) for d, y in pts if d <= cut]
+        held = {d: y for d, y in pts if d > cut}
+        if not train:
+            assert media not in got
+            continue
+        t_last = max(d for d, _ in train)
+        window = [(d, y) for d, y in train if (t_last - d).days < 28]
+        if len(window) < 3:
+            assert media not in got
+            continue
+        x0 = min(d for d, _ in window)
+        x = np.array([(d - x0).days for d, _ in window], dtype=float)
+        y = np.array([v for _, v in window])
+        slope, intercept = np.polyfit(x, y, 1) if len(set(x)) > 1 else (0.0, y.mean())
+        errors = [abs(v - max(intercept + slope * (d - x0).days, 0.0))
+                  for d, v in held.items() if 1 <= (d - t_last).days <= 7]
+        if not errors:
+            assert media not in got
+            continue
+        r = got[media]
+        assert r.held_out_points == len(errors)
+        assert r.mean_abs_error == pytest.approx(sum(errors) / len(errors), rel=1e-6, abs=1e-6)
+        assert 0.0 <= r.band_coverage <= 1.0
+        checked += 1
+    assert checked > 10

@@ -15,6 +15,7 @@ LAZY_JOBS = [
     reports.approx_play_rate_quantiles, reports.duplicate_bronze_keys, reports.cross_midnight_records,
     reports.untracked_bronze_media, reports.stale_tracked_media, reports.forecast_daily_loads,
     reports.flag_anomalous_media_days, reports.bronze_file_inventory, reports.check_tracked_media_ids,
+    reports.forecast_backtest,
     audit.agg_run_success_log, audit.agg_run_failure_log, audit.fetch_status_summary, audit.run_duration_stats,
     audit.repeatedly_failing_media, audit.fn_parse_json, audit.fn_to_json, audit.list_fetch_health,
     audit.resume_failed_ingestion, audit.reconcile_logs_with_bronze,
