@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # Scale factor that turns the median absolute deviation into a standard deviation
 # for normally distributed data.
 MAD_TO_SIGMA = 1.4826
+# The same for the mean absolute deviation.
+MEAN_TO_SIGMA = 1.2533
+
 
 def _dated(fact: DataFrame, measure: str) -> DataFrame:
     return fact.filter(
@@ -21,20 +24,17 @@ def _dated(fact: DataFrame, measure: str) -> DataFrame:
     )
 
 
-def forecast_loads(fact: DataFrame, horizon: int = 7, lookback_days: int = 28, min_points: int = 3) -> DataFrame:
-    """Linear-trend forecast of load_count for the next `horizon` dates after each media's last.
+def forecast_loads(fact: DataFrame, horizon: int = 7) -> DataFrame:
+    """Linear-trend forecast of load_count for the `horizon` dates after the newest in the data.
 
-    The line is fitted by least squares to the media's snapshots of the last
-    `lookback_days` days (x = days since the window's first date); the
-    interval is +-1.96 residual standard deviations; forecasts are clipped at
-    zero.
+    The line is fitted by least squares to all snapshots of the media (x = days
+    since its first); a media with one snapshot keeps its value.  The interval
+    is +-1.96 residual standard deviations; forecasts are clipped at zero.
     """
     by_media = Window.partitionBy("media_id")
     hist = (
         _dated(fact, "load_count")
         .select("media_id", "engagement_date", F.col("load_count").cast("double").alias("y"))
-        .withColumn("last_date", F.max("engagement_date").over(by_media))
-        .filter(F.datediff("last_date", "engagement_date") < lookback_days)
         .withColumn("x0", F.min("engagement_date").over(by_media))
         .withColumn("x", F.datediff("engagement_date", "x0").cast("double"))
     )
@@ -52,17 +52,16 @@ def forecast_loads(fact: DataFrame, horizon: int = 7, lookback_days: int = 28, m
         fitted.groupBy("media_id")
         .agg(
             F.first("x0").alias("x0"),
-            F.first("last_date").alias("last_date"),
             F.first("slope").alias("slope"),
             F.first("intercept").alias("intercept"),
             F.first("n").alias("n"),
             F.sum(resid2).alias("sse"),
         )
-        .filter(F.col("n") >= min_points)
         .withColumn("sigma", F.sqrt(F.col("sse") / F.greatest(F.col("n") - 2, F.lit(1))))
     )
+    newest = _dated(fact, "load_count").agg(F.max("engagement_date")).scalar()
     steps = model.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
-    date = F.date_add("last_date", F.col("horizon"))
+    date = F.date_add(newest, F.col("horizon"))
     point = F.col("intercept") + F.col("slope") * F.datediff(date, "x0").cast("double")
     return steps.select(
         "media_id",
@@ -75,12 +74,14 @@ def forecast_loads(fact: DataFrame, horizon: int = 7, lookback_days: int = 28, m
     )
 
 
-def anomalous_days(fact: DataFrame, threshold: float = 3.5, min_points: int = 7) -> DataFrame:
+def anomalous_days(fact: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Media-days whose loads or plays are far from that media's median, in robust z units.
 
     A media's normal pattern is the median and the median absolute deviation
     (MAD) of its daily values; a day is flagged when
-    |value - median| / (1.4826 * MAD) exceeds the threshold.  Both measures
+    |value - median| / (1.4826 * MAD) exceeds the threshold.  Where more than
+    half of the days are equal the MAD is zero; the scale is then the mean
+    deviation, and at least the scatter of a count of that size.  Both measures
     are unpivoted first, so the whole job is one shuffle by media.
     """
     dated = fact.filter(F.col("media_id").isNotNull() & F.col("engagement_date").isNotNull())
@@ -97,11 +98,11 @@ def anomalous_days(fact: DataFrame, threshold: float = 3.5, min_points: int = 7)
     w = Window.partitionBy("media_id", "measure")
     scored = (
         long.withColumn("median", F.percentile_approx("v", 0.5, 10000).over(w))
-        .withColumn("n", F.count(F.lit(1)).over(w))
         .withColumn("dev", F.abs(F.col("v") - F.col("median")))
         .withColumn("mad", F.percentile_approx("dev", 0.5, 10000).over(w))
-        .filter((F.col("n") >= min_points) & (F.col("mad") > 0))
-        .withColumn("robust_z", (F.col("v") - F.col("median")) / (F.lit(MAD_TO_SIGMA) * F.col("mad")))
+        .withColumn("flat", F.greatest(MEAN_TO_SIGMA * F.avg("dev").over(w), F.sqrt(F.abs("median")), F.lit(1.0)))
+        .withColumn("scale", F.when(F.col("mad") > 0, MAD_TO_SIGMA * F.col("mad")).otherwise(F.col("flat")))
+        .withColumn("robust_z", (F.col("v") - F.col("median")) / F.col("scale"))
     )
     return scored.filter(F.abs(F.col("robust_z")) > threshold).select(
         "media_id",
@@ -114,21 +115,20 @@ def anomalous_days(fact: DataFrame, threshold: float = 3.5, min_points: int = 7)
     )
 
 
-def backtest_forecast(fact: DataFrame, horizon: int = 7, lookback_days: int = 28) -> DataFrame:
-    """Held-out check of forecast_loads: fit on all but each media's last `horizon` days, score those.
+def backtest_forecast(fact: DataFrame, horizon: int = 7) -> DataFrame:
+    """Held-out check of forecast_loads: fit on all but the last `horizon` days of the data, score those.
 
     One row per media with held-out snapshots: the points used for the fit,
     the held-out points matched to a forecast date, the mean absolute error
     and the share of held-out loads inside the forecast band.
     """
-    dated = _dated(fact, "load_count").withColumn(
-        "cut", F.date_sub(F.max("engagement_date").over(Window.partitionBy("media_id")), horizon)
-    )
-    train = dated.filter(F.col("engagement_date") <= F.col("cut")).drop("cut")
-    held = dated.filter(F.col("engagement_date") > F.col("cut")).select(
+    dated = _dated(fact, "load_count")
+    cut = F.date_sub(dated.agg(F.max("engagement_date")).scalar(), horizon)
+    train = dated.filter(F.col("engagement_date") <= cut)
+    held = dated.filter(F.col("engagement_date") > cut).select(
         "media_id", F.col("engagement_date").alias("forecast_date"), F.col("load_count").cast("double").alias("actual")
     )
-    scored = forecast_loads(train, horizon, lookback_days).join(held, ["media_id", "forecast_date"])
+    scored = forecast_loads(train, horizon).join(held, ["media_id", "forecast_date"])
     inside = (F.col("actual") >= F.col("lower_loads")) & (F.col("actual") <= F.col("upper_loads"))
     return scored.groupBy("media_id").agg(
         F.first("history_points").alias("fit_points"),

@@ -10,44 +10,18 @@ from reelhouse.functions.values import parse_instant
 from reelhouse.operators.fetch_audit import accepted
 
 
-def failure_windows(
-    answers: DataFrame,
-    min_failures: int = 2,
-    window: str = "1 hour",
-    slide: str = "10 minutes",
-    lateness: str = "2 hours",
-) -> DataFrame:
-    """Per media and sliding hour, its failed requests, once there are at least `min_failures`.
+def failure_windows(answers: DataFrame, min_failures: int = 2) -> DataFrame:
+    """Per media and UTC clock hour, its failed requests, once there are at least `min_failures`.
 
-    Repeated copies of a request count once.  The watermark bounds the state:
-    windows and request ids older than the lateness allowance leave the state
-    store.
+    The state holds the ids of an hour's failed requests, so repeated copies of
+    a request count once and a failure that arrives days late still counts.
     """
-    failed = (
-        answers.filter(~accepted("status_code"))
-        .withColumn("fetched_ts", parse_instant("fetched_at"))
-        .filter(F.col("fetched_ts").isNotNull())
-        .withWatermark("fetched_ts", lateness)
-    )
-    if answers.isStreaming:
-        failed = failed.dropDuplicatesWithinWatermark(["request_id"])
-    else:
-        failed = failed.dropDuplicates(["request_id"])
     return (
-        failed.groupBy("media_id", F.window("fetched_ts", window, slide).alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("failures"),
-            F.max(F.struct("fetched_ts", "request_id", "status_code")).alias("last"),
-        )
+        answers.filter(~accepted("status_code"))
+        .withColumn("window_start", F.date_trunc("hour", parse_instant("fetched_at")))
+        .groupBy("media_id", "window_start")
+        .agg(F.size(F.collect_set("request_id")).cast("long").alias("failures"))
         .filter(F.col("failures") >= min_failures)
-        .select(
-            "media_id",
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "failures",
-            F.col("last.fetched_ts").alias("last_failed_at"),
-            F.col("last.status_code").alias("last_status"),
-        )
     )
 
 
@@ -68,11 +42,5 @@ def start_alert_stream(answers: DataFrame, alerts_path: str, checkpoint: str, **
 
 
 def current_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    """The latest state of every alert window (counts only grow between updates)."""
-    best = F.max(F.struct("failures", "last_failed_at", "last_status")).alias("a")
-    return (
-        spark.read.parquet(alerts_path)
-        .groupBy("media_id", "window_start", "window_end")
-        .agg(best)
-        .select("media_id", "window_start", "window_end", "a.failures", "a.last_failed_at", "a.last_status")
-    )
+    """The latest state of every alert (counts only grow between updates)."""
+    return spark.read.parquet(alerts_path).groupBy("media_id", "window_start").agg(F.max("failures").alias("failures"))
