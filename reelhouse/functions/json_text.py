@@ -17,13 +17,14 @@ _NUMBER_TOKEN = r'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one well-formed JSON object (no trailing text).
+    """True when the text is one well-formed JSON object, white space around it aside.
 
-    json_object_keys streams over the top level only (NULL for anything that
-    is not an object), which is cheaper than building the whole value.
+    Spark's parser stops at the end of the first value.  Put in brackets, the
+    text has to be a whole array, and one with a single object in it.
     """
-    trimmed = F.trim(text)
-    return F.json_object_keys(text).isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    held = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)
+    return F.coalesce((F.size(held) == 1) & F.get(held, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def body_measures(text: Column | str) -> Column:
@@ -64,5 +65,7 @@ def envelope_json(
         ),
         {"ignoreNullFields": "false"},
     )
-    body = F.when(is_json_object(response_text), F.trim(response_text)).otherwise(F.lit("null"))
+    # Line breaks between the tokens of a body would break the one-line envelope.
+    one_line = F.trim(F.regexp_replace(response_text, r"[\r\n]+", " "))
+    body = F.when(is_json_object(response_text), one_line).otherwise(F.lit("null"))
     return F.concat(head.substr(F.lit(1), F.length(head) - 1), F.lit(',"response_json":'), body, F.lit("}"))

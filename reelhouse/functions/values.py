@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal numeral: optional sign, digits, optional fraction.
-PLAIN_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # ISO-8601 date-time with an explicit offset, with or without a fraction.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 # A calendar date written year-month-day with a four-digit year.
-YMD_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+YMD_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # The run date segment of a bronze path: the digits and hyphens after 'run_date='.
 RUN_DATE_IN_PATH = r"run_date=([0-9-]*)"
 
@@ -39,7 +39,7 @@ def parse_decimal(text: Column | str) -> Column:
 def parse_status(value: Column | str) -> Column:
     """HTTP status as int; numeric columns pass through, text is parsed."""
     v = _col(value).cast("string")
-    return F.when(v.rlike(r"^[+-]?[0-9]+$"), v.try_cast("int"))
+    return F.when(v.rlike(r"^[+-]?[0-9]+\z"), v.try_cast("int"))
 
 
 def parse_instant(text: Column | str) -> Column:

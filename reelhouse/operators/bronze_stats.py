@@ -66,7 +66,11 @@ def untracked_media(bronze: DataFrame, tracked: DataFrame) -> DataFrame:
         bronze.filter(F.col("media_id").isNotNull())
         .withColumn("run_date", run_date_from_text(run_date_text("source_file")))
         .groupBy("media_id")
-        .agg(F.count(F.lit(1)).alias("records"), F.max("run_date").alias("last_run_date"))
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.min("run_date").alias("first_run_date"),
+            F.max("run_date").alias("last_run_date"),
+        )
     )
     return landed.join(tracked.select("media_id").distinct(), "media_id", "left_anti")
 
@@ -86,12 +90,7 @@ def stale_tracked_media(silver: DataFrame, tracked: DataFrame, days: int = 7) ->
         tracked_ids(tracked)
         .join(last, "media_id", "left")
         .filter(F.col("last_run_date").isNull() | (F.col("last_run_date") <= F.date_sub(newest, days)))
-        .select(
-            "media_id",
-            "list_names",
-            "last_run_date",
-            F.datediff(newest, F.col("last_run_date")).alias("days_since_landed"),
-        )
+        .select("media_id", "last_run_date")
     )
 
 

@@ -54,9 +54,10 @@ def day_over_day(fact: DataFrame) -> DataFrame:
         "media_id",
         "engagement_date",
         prev("engagement_date").alias("prev_date"),
-        (F.col("load_count") - prev("load_count")).alias("load_delta"),
-        (F.col("play_count") - prev("play_count")).alias("play_delta"),
-        (F.col("visitor_count") - prev("visitor_count")).alias("visitor_delta"),
+        # Counts are kept as supplied, so two of them can lie further apart than a bigint holds.
+        F.try_subtract("load_count", prev("load_count")).alias("load_delta"),
+        F.try_subtract("play_count", prev("play_count")).alias("play_delta"),
+        F.try_subtract("visitor_count", prev("visitor_count")).alias("visitor_delta"),
         (F.col("hours_watched") - prev("hours_watched")).alias("hours_delta"),
     )
 
@@ -73,20 +74,17 @@ def day_gaps(fact: DataFrame) -> DataFrame:
     return inside.join(present, ["media_id", "missing_date"], "left_anti")
 
 
-def top_by_hours_watched(fact: DataFrame, dim_media: DataFrame, k: int = 10) -> DataFrame:
+def top_by_hours_watched(fact: DataFrame, k: int = 10) -> DataFrame:
     """The k media with the most hours watched on each engagement date.
 
     row_number with a limit lets Spark insert a per-task group limit before the
     shuffle, so each task sends at most k rows per date.
     """
     w = Window.partitionBy("engagement_date").orderBy(F.desc_nulls_last("hours_watched"), F.asc("media_id"))
-    ranked = (
+    return (
         _dated(fact)
         .filter(F.col("hours_watched").isNotNull())
-        .withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= k)
-    )
-    names = dim_media.select("media_id", "media_name")
-    return ranked.join(names, "media_id", "left").select(
-        "engagement_date", "rank", "media_id", "media_name", "hours_watched", "load_count", "play_count"
+        .withColumn("rank_no", F.row_number().over(w))
+        .filter(F.col("rank_no") <= k)
+        .select("engagement_date", "rank_no", "media_id", "hours_watched")
     )

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timezone
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +69,7 @@ def fetch_media_stats(
 
         def one(row):
             media_id = row["media_id"]
-            url = url_template.format(media_id=media_id)
+            url = url_template.format(media_id=quote(media_id, safe=""))
             try:
                 status, text = send(url, headers, timeout, row)
                 error = None

@@ -18,8 +18,4 @@ def ids_from_config(spark: SparkSession, path: str) -> DataFrame:
 
 def ids_to_fetch(tracked: DataFrame) -> DataFrame:
     """Distinct ids (exact text) over all lists, without NULL and empty entries."""
-    return (
-        tracked.filter(F.col("media_id").isNotNull() & (F.col("media_id") != ""))
-        .groupBy("media_id")
-        .agg(F.array_sort(F.collect_set("list_name")).alias("list_names"))
-    )
+    return tracked.filter(F.col("media_id").isNotNull() & (F.col("media_id") != "")).select("media_id").distinct()

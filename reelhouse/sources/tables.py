@@ -23,15 +23,10 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for job output.
 
-    The session's checkpoint directory (spark.checkpoint.dir) when it names
-    one, else the SQL warehouse directory, which also has to be reachable from
-    every executor.
+    The session's checkpoint directory (spark.checkpoint.dir).  There is no
+    other choice: a folder of one machine would lose what other machines write.
     """
-    root = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir", None)
-    )
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return root.rstrip("/")
