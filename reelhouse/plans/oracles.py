@@ -180,10 +180,9 @@ FROM r GROUP BY engagement_date
 """
 
 TOP_BY_HOURS = FACT_CTE + """
-SELECT r.engagement_date, CAST(r.rank AS INTEGER) AS rank, r.media_id, d.media_name, r.hours_watched, r.load_count, r.play_count
+SELECT r.engagement_date, CAST(r.rank AS INTEGER) AS rank_no, r.media_id, r.hours_watched
 FROM (SELECT *, row_number() OVER (PARTITION BY engagement_date ORDER BY hours_watched DESC, media_id) AS rank
       FROM fact WHERE media_id IS NOT NULL AND engagement_date IS NOT NULL AND hours_watched IS NOT NULL) r
-LEFT JOIN dim_media d ON r.media_id = d.media_id
 WHERE r.rank <= 10
 """
 
@@ -240,15 +239,16 @@ STALE_TRACKED = f"WITH {SILVER_CTE.strip()} " + """,
 last AS (SELECT media_id, max(run_date) AS last_run_date FROM silver
          WHERE media_id IS NOT NULL AND run_date IS NOT NULL GROUP BY media_id),
 newest AS (SELECT max(last_run_date) AS d FROM last),
-ids AS (SELECT media_id, list_sort(list(DISTINCT list_name)) AS list_names FROM tracked_media
-        WHERE media_id IS NOT NULL AND media_id <> '' GROUP BY media_id)
-SELECT i.media_id, i.list_names, l.last_run_date, CAST(n.d - l.last_run_date AS INTEGER) AS days_since_landed
+ids AS (SELECT DISTINCT media_id FROM tracked_media WHERE media_id IS NOT NULL AND media_id <> '')
+SELECT i.media_id, l.last_run_date
 FROM ids i LEFT JOIN last l USING (media_id), newest n
 WHERE l.last_run_date IS NULL OR l.last_run_date <= n.d - 7
 """
 
 UNTRACKED_MEDIA = f"""
-SELECT media_id, count(*) AS records, max({_ymd("regexp_extract(source_file, 'run_date=([0-9-]*)', 1)")}) AS last_run_date
+SELECT media_id, count(*) AS records,
+       min({_ymd("regexp_extract(source_file, 'run_date=([0-9-]*)', 1)")}) AS first_run_date,
+       max({_ymd("regexp_extract(source_file, 'run_date=([0-9-]*)', 1)")}) AS last_run_date
 FROM bronze_media_stats b
 WHERE media_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM tracked_media t WHERE t.media_id = b.media_id)
 GROUP BY media_id
@@ -431,8 +431,7 @@ WHERE NOT EXISTS (SELECT 1 FROM bronze_media_stats b WHERE b.media_id IS NOT NUL
 """
 
 MEDIA_TO_FETCH = """
-SELECT media_id, list_sort(list(DISTINCT list_name)) AS list_names FROM tracked_media
-WHERE media_id IS NOT NULL AND media_id <> '' GROUP BY media_id
+SELECT DISTINCT media_id FROM tracked_media WHERE media_id IS NOT NULL AND media_id <> ''
 """
 
 

@@ -136,7 +136,7 @@ def media_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_media_by_hours_watched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten media with the most hours watched on each engagement date."""
     s = _settings(spark)
-    return snapshots.top_by_hours_watched(fact_of(spark, tables_dir, s), dim_media_of(spark, tables_dir, s))
+    return snapshots.top_by_hours_watched(fact_of(spark, tables_dir, s))
 
 
 def approx_distinct_media_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -141,17 +141,13 @@ def register_warehouse_catalog(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def catalog_create_database(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the warehouse database when missing, then register gold built from the tables in it.
+    """Create the warehouse database when missing; an existing one and its tables stay as they are.
 
     Returns one row: the database name and whether it existed before the call.
     """
     settings = _start(spark)
     root = new_run_folder(spark, "catalog")
-    created = catalog.create_database(spark, settings.database, f"{root}/catalog/{settings.database}.db")
-    paths = GoldPaths(f"{root}/gold")
-    refresh_gold(spark, silver_of(spark, tables_dir, settings), paths, settings)
-    catalog.register_gold(spark, settings.database, paths.root)
-    return created
+    return catalog.create_database(spark, settings.database, f"{root}/{settings.database}.db")
 
 
 def build_dim_visitor(spark: SparkSession, tables_dir: str) -> DataFrame:

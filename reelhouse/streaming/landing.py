@@ -29,13 +29,15 @@ def start_landing_stream(
 
     The merge keeps, per key, the newest fetch seen so far, so the order in
     which answers arrive does not matter, and replaying a micro-batch after a
-    restart writes the same records again.
+    restart writes the same records again.  Rejected answers are set aside under
+    `<lake>/rejected`.
     """
     bronze_root = f"{lake_root}/bronze/media_stats"
 
     def land(batch: DataFrame, epoch: int) -> None:
         reqs = fetch_audit.requests(batch, runs)
         land_records(spark, landing.winners(reqs), bronze_root, f"{lake_root}/_staging/epoch={epoch}")
+        fetch_audit.rejected(reqs).write.mode("overwrite").parquet(f"{lake_root}/rejected/epoch={epoch}")
 
     return (
         answers.writeStream.foreachBatch(land)
