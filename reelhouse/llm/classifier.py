@@ -29,16 +29,19 @@ SAMPLE_ROWS = 8_000
 
 def features(text: str | None) -> np.ndarray:
     """The places of a text's features, in order; an empty or missing text has the first repeat mark alone."""
-    data = np.frombuffer((text or "").encode(), np.uint8).astype(np.uint32)
-    grams = np.unique(data[:-2] << 16 | data[1:-1] << 8 | data[2:]) if len(data) > 2 else data[:0]
-    places = np.unique((grams * np.uint32(2654435761)) >> np.uint32(32 - BITS))
-    # Repetition: how few distinct 12-byte strings there are for the length.
-    long = np.zeros(max(len(data) - 11, 0), np.uint64)
-    for i in range(12 if len(long) else 0):
-        long = long * np.uint64(0x9E3779B97F4A7C15) + data[i : len(data) - 11 + i]
-    repeated = 1 - len(np.unique(long)) / max(len(long), 1) if len(long) else 0.0
-    mark = (1 << BITS) + min(int(repeated * REPEAT_MARKS), REPEAT_MARKS - 1)
-    return np.append(places, mark).astype(np.int32)
+    raw = (text or "").encode()
+    data = np.frombuffer(raw, np.uint8).astype(np.uint32)
+    seen = np.zeros(N_FEATURES, bool)
+    if len(data) > 2:
+        grams = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
+        seen[(grams * np.uint32(2654435761)) >> np.uint32(32 - BITS)] = True
+    # Repetition: the share of 8-byte strings that the text holds already.
+    repeated = 0.0
+    if len(raw) > 7:
+        strings = np.sort(np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,)))
+        repeated = float((strings[1:] == strings[:-1]).mean()) if len(strings) > 1 else 0.0
+    seen[(1 << BITS) + min(int(repeated * REPEAT_MARKS), REPEAT_MARKS - 1)] = True
+    return np.flatnonzero(seen).astype(np.int32)
 
 
 def class_counts(labelled: DataFrame) -> np.ndarray:
