@@ -31,9 +31,9 @@ SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+", regex.V0
 )
 VOCABULARY = "byte_bpe_50k.json"
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 SHORT_WORD = 64
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 1_000_000
 NO_PAIR = np.iinfo(np.int32).max
 NOTHING = np.iinfo(np.int32).max
 

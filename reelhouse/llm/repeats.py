@@ -30,6 +30,7 @@ from reelhouse.sources.tables import read_table
 LEAST = 50
 TRIGGER = 20
 STARTS = LEAST - TRIGGER + 1
+DOCS_AT_ONCE = 2000
 FACTOR = 0x9E3779B97F4A7C15
 BYTE_HASH = mix64(np.arange(1, 257, dtype=np.uint64))
 RECORD = np.dtype([("key", "<u8"), ("phrase", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("n", "u1")])
@@ -88,7 +89,8 @@ def parse(docs: DataFrame, buckets: int) -> DataFrame:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # A few documents at a time: their phrases take more room than their texts.
+        for batch in (b.slice(i, DOCS_AT_ONCE) for b in batches for i in range(0, b.num_rows, DOCS_AT_ONCE)):
             found = [np.empty(0, RECORD)]
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 data = (text.as_py() or "").encode()
