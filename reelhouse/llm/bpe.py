@@ -25,6 +25,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.common import small_batches
 from reelhouse.sources.tables import read_table
 
 SPLIT = regex.compile(
@@ -224,6 +225,7 @@ def with_tokens(spark: SparkSession, docs: DataFrame, vocabulary: str, text: str
     Every row comes back.  A missing text is encoded as an empty one, which has
     no ids.  An existing column named tokens is replaced.
     """
+    small_batches(spark)
     source = spark.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("binary")
@@ -254,6 +256,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, folder: str | None =
 
 def round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's ids and of the text decoded from them."""
+    small_batches(spark)
     vocabulary = read_vocabulary()
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     source = spark.sparkContext.broadcast(vocabulary)

@@ -12,6 +12,16 @@ from reelhouse.sources.tables import new_run_folder
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_PER_BATCH = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Send whole texts to Python workers a thousand at a time; a worker and its executor hold a few batches at once."""
+    if int(spark.conf.get(BATCH_CONF)) > TEXTS_PER_BATCH:
+        spark.conf.set(BATCH_CONF, str(TEXTS_PER_BATCH))
+
+
 def written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     """The rows of df, stored in the cluster's shared folder and read back.
 

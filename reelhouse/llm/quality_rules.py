@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelhouse.llm.common import free_name
+from reelhouse.llm.common import free_name, small_batches
 from reelhouse.sources.tables import read_table
 
 WINDOW = 5
@@ -154,6 +154,7 @@ def judge(spark: SparkSession, docs: DataFrame, text: str = "text", into: str =
     Every row comes back, repeated rows too.  A missing or empty text has no
     words and fails.  An existing column named like `into` is replaced.
     """
+    small_batches(spark)
     rated = docs.withColumn(into, stats_of(text))
     q = F.col(into)
     votes, p_good = free_name(rated, "votes"), free_name(rated, "p_good")

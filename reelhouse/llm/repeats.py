@@ -24,13 +24,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import free_name, mix64, written
+from reelhouse.llm.common import free_name, mix64, small_batches, written
 from reelhouse.sources.tables import read_table
 
 LEAST = 50
 TRIGGER = 20
 STARTS = LEAST - TRIGGER + 1
-DOCS_AT_ONCE = 2000
 FACTOR = 0x9E3779B97F4A7C15
 BYTE_HASH = mix64(np.arange(1, 257, dtype=np.uint64))
 RECORD = np.dtype([("key", "<u8"), ("phrase", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("n", "u1")])
@@ -89,8 +88,7 @@ def parse(docs: DataFrame, buckets: int) -> DataFrame:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A few documents at a time: their phrases take more room than their texts.
-        for batch in (b.slice(i, DOCS_AT_ONCE) for b in batches for i in range(0, b.num_rows, DOCS_AT_ONCE)):
+        for batch in batches:
             found = [np.empty(0, RECORD)]
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 data = (text.as_py() or "").encode()
@@ -159,6 +157,7 @@ def compare_ends(rows: pa.Table) -> pa.Table:
 
 def covered_runs(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """doc_id and `runs`, the windows of the text that an earlier document holds: start * 256 + number of windows."""
+    small_batches(spark)
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     looked_up = written(spark, parse(docs, buckets).groupBy("bucket").applyInArrow(look_up, RUNS), "phrases")
     open_ = looked_up.filter("key IS NOT NULL").groupBy("doc_id").agg(

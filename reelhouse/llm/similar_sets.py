@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import WordHashes, mix64, shingle_hashes, written
+from reelhouse.llm.common import WordHashes, mix64, shingle_hashes, small_batches, written
 from reelhouse.llm.components import LINKS, as_links, components, stars
 from reelhouse.sources.tables import read_table
 
@@ -159,6 +159,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words: int = 5, perc
     component_id is the smallest doc_id reachable by links, itself included.
     Rows with the same doc_id count as one document.
     """
+    small_batches(spark)
     sets = written(spark, set_table(docs, words, percent), "shingle-sets")
     same = ["n_shingles", "set_a", "set_b"]
     distinct = written(
