@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,22 +23,21 @@ def failed_keys(reqs: DataFrame) -> DataFrame:
     )
 
 
-def retry_rounds(
+def answer_rounds(
     spark: SparkSession,
     pending: DataFrame,
     fetch: Callable[[DataFrame, int], DataFrame],
     work_dir: str,
     max_rounds: int = 3,
     backoff_seconds: float = 1.0,
-) -> DataFrame:
-    """Refetch pending keys round by round until each lands or the round limit is reached.
+) -> list[DataFrame]:
+    """The answers of each round, with `round` and `ok`; only what failed goes to the next round.
 
-    `fetch(pending, round)` returns the pending rows with status_code,
-    response_text and error of that round's answer.  Each round's outcome is
-    written to a table under work_dir, which cuts the lineage so later rounds
-    do not recompute (and re-request) earlier ones; only keys that are still
-    failing go to the next round.  Between rounds the driver waits
-    backoff_seconds * 2**(round - 1).
+    `fetch(pending, round)` returns the pending rows, their columns included,
+    with status_code, response_text and error of that round's answer.  Each
+    round is written to a table under work_dir, which cuts the lineage so later
+    rounds do not recompute (and re-request) earlier ones.  Between rounds the
+    driver waits backoff_seconds * 2**(round - 1).
     """
     outcomes = []
     current = pending
@@ -45,16 +45,31 @@ def retry_rounds(
         answers = fetch(current, rnd).withColumn("round", F.lit(rnd)).withColumn("ok", accepted())
         path = f"{work_dir}/round={rnd}"
         answers.write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
+        written = spark.read.schema(answers.schema).parquet(path)
         outcomes.append(written)
-        current = written.filter(~F.col("ok")).drop("status_code", "response_text", "error", "round", "ok")
+        current = written.filter(~F.col("ok")).select(*pending.columns)
         if current.isEmpty():
             break
         if rnd < max_rounds and backoff_seconds > 0:
             time.sleep(backoff_seconds * 2 ** (rnd - 1))
-    every = outcomes[0]
-    for o in outcomes[1:]:
-        every = every.unionByName(o, allowMissingColumns=True)
+    return outcomes
+
+
+def last_answers(rounds: list[DataFrame]) -> DataFrame:
+    """One answer for each pending row: the accepted one, else that of the last round."""
+    return reduce(DataFrame.unionByName, rounds).filter(F.col("ok") | (F.col("round") == len(rounds))).drop("round", "ok")
+
+
+def retry_rounds(
+    spark: SparkSession,
+    pending: DataFrame,
+    fetch: Callable[[DataFrame, int], DataFrame],
+    work_dir: str,
+    max_rounds: int = 3,
+    backoff_seconds: float = 1.0,
+) -> DataFrame:
+    """How each pending key (run_date, media_id) fared: rounds taken, whether it landed, and its last answer."""
+    every = reduce(DataFrame.unionByName, answer_rounds(spark, pending, fetch, work_dir, max_rounds, backoff_seconds))
     last = F.max(F.struct("round", "status_code", "error")).alias("last")
     return every.groupBy("run_date", "media_id").agg(
         F.max("round").alias("rounds"),

@@ -16,6 +16,7 @@ from reelhouse.config import Settings
 from reelhouse.operators import gold
 from reelhouse.operators.silver import build_silver
 from reelhouse.schemas import FACT, SILVER
+from reelhouse.sources.swap import finish_swaps, swap_in
 from reelhouse.sources.tables import path_exists
 
 
@@ -38,22 +39,24 @@ def start_fact_stream(
     spark: SparkSession, bronze: DataFrame, state_path: str, checkpoint: str, settings: Settings
 ) -> StreamingQuery:
     """Upsert each (media, run date) as newer bronze records arrive."""
+    staging = f"{state_path}_staging"
 
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        silver = build_silver(batch, settings.clock_col()).persist()
-        # The dates one micro-batch touches are bounded by the days it spans.
-        dates = [r[0] for r in silver.select("run_date").distinct().collect()]
-        merged = gold.latest_per_key(_survivors(spark, state_path, dates).unionByName(silver))
-        staging = f"{state_path}_staging/epoch={epoch}"
-        merged.select(*SILVER.fieldNames()).write.mode("overwrite").parquet(staging)
+    def swap(staged: DataFrame) -> None:
         (
-            spark.read.parquet(staging)
-            .repartitionByRange("run_date", "media_id")
+            staged.repartitionByRange("run_date", "media_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_date")
             .parquet(state_path)
         )
+
+    def upsert(batch: DataFrame, epoch: int) -> None:
+        finish_swaps(spark, staging, swap)
+        silver = build_silver(batch, settings.clock_col()).persist()
+        # The dates one micro-batch touches are bounded by the days it spans.
+        dates = [r[0] for r in silver.select("run_date").distinct().collect()]
+        merged = gold.latest_per_key(_survivors(spark, state_path, dates).unionByName(silver))
+        swap_in(spark, merged.select(*SILVER.fieldNames()), staging, swap)
         silver.unpersist()
 
     return (
