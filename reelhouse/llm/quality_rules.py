@@ -32,7 +32,7 @@ SPACES = b" \t\n\v\f\r"
 STATS = [
     "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
     "n_distinct_words", "n_letters", "n_upper", "n_shouts",
-]
+]
 STATS_TYPE = T.StructType([T.StructField(name, T.LongType()) for name in STATS])
 
 
@@ -56,7 +56,7 @@ def text_stats(text: str | None) -> tuple[int, ...]:
     data = text.encode()
     words = data.split()
     lines = [line for line in data.split(b"\n") if line.strip(SPACES)]
-    without = lambda drop: len(data) - len(data.translate(None, drop))
+    without = lambda drop: len(data) - len(data.translate(None, drop))
     return (
         len(words),
         len(text) - without(SPACES),

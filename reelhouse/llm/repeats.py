@@ -116,7 +116,7 @@ def look_up(rows: pa.Table) -> pa.Table:
     """Runs of covered windows (key missing), and phrases whose ends must be compared (key given)."""
     settled = rows["settled"].to_numpy()
     packed = rows["records"].to_pylist()
-    unpack = lambda which: np.frombuffer(b"".join(p for p, s in zip(packed, settled) if s == which), RECORD)
+    unpack = lambda which: np.frombuffer(b"".join(p for p, s in zip(packed, settled) if s == which), RECORD)
     records, first = firsts(unpack(False))
     done = unpack(True)
     if len(records):

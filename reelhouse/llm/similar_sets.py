@@ -114,7 +114,7 @@ def verified(percent: int):
             if not len(left) or not len(right):
                 continue
             common = overlaps([sets[r] for r in left], [sets[r] for r in right]).astype(np.int64)
-            sizes = lambda some: np.array([len(sets[r]) for r in some])
+            sizes = lambda some: np.array([len(sets[r]) for r in some])
             union = sizes(left)[:, None] + sizes(right) - common
             x, y = np.nonzero(100 * common >= percent * union)
             a.append(ids[left[x]])

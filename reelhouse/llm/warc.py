@@ -204,7 +204,7 @@ def parsed(data: bytes) -> tuple:
     warc = headers(head)
     http, payload = rest[: int(warc["Content-Length"])].split(b"\r\n\r\n", 1)
     whole = warc["WARC-Type"] == "response"
-    number = lambda name: int(warc[name]) if name in warc else None
+    number = lambda name: int(warc[name]) if name in warc else None
     return (
         number("Page-ID"),
         warc["WARC-Target-URI"],
