@@ -38,7 +38,11 @@ def as_links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
 
 
 def contracted(links: DataFrame) -> DataFrame:
-    """Fewer links with the same components: each batch of rows keeps one per node."""
+    """Fewer links with the same components: each batch of rows keeps one per node.
+
+    For links that come from a join.  Those found by a Python step are better
+    reduced there, since another step would keep a second worker busy.
+    """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,7 +60,7 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     row per task, and each round starts from a table in the shared folder.
     """
     state = None
-    links = written(spark, contracted(links.filter("a != b")).distinct(), "links")
+    links = written(spark, links.filter("a != b").distinct(), "links")
     while True:
         found = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if found == state or not found[0]:

@@ -230,8 +230,9 @@ def without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     runs = free_name(docs, "runs")
     whole = docs.join(covered_runs(spark, docs).withColumnRenamed("runs", runs), "doc_id", "left")
+    # A deterministic function would be copied into the filter and run twice, in two Python workers a task.
     return (
-        whole.withColumn("text", rest("text", runs))
+        whole.withColumn("text", rest.asNondeterministic()("text", runs))
         .filter(F.col(runs).isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
         .select(*docs.columns)
     )

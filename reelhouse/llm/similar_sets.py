@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.common import WordHashes, mix64, shingle_hashes, small_batches, written
-from reelhouse.llm.components import LINKS, as_links, components, stars
+from reelhouse.llm.components import LINKS, as_links, components, contracted, stars
 from reelhouse.sources.tables import read_table
 
 MISSED = 1e-7
@@ -171,9 +171,8 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words: int = 5, perc
     )
     keyed = distinct.select("first", F.explode("prefixes").alias("prefix"))
     groups = keyed.groupBy("prefix").agg(F.min("first").alias("a"), F.max("first").alias("last")).filter("a < last")
-    candidates = written(
-        spark, components(spark, keyed.join(groups, "prefix").select("a", F.col("first").alias("b"))), "candidates"
-    )
+    shared = keyed.join(groups, "prefix").select("a", F.col("first").alias("b"))
+    candidates = written(spark, components(spark, contracted(shared)), "candidates")
     found = components(spark, similar_links(spark, docs, candidates, words, percent))
     merged = distinct.join(found, F.col("first") == F.col("node"), "left").select(
         *same, F.coalesce("component", "first").alias("component_id")
