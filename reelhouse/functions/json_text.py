@@ -27,6 +27,26 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce((F.size(held) == 1) & F.get(held, F.lit(0)).isNotNull(), F.lit(False))
 
 
+# Without it a body whose nested objects repeat a name has no readable fields.
+REPEATED_NAMES_CONF = "spark.sql.variant.allowDuplicateKeys"
+
+
+def body_fields(text: Column) -> Column:
+    """The distinct (field_name, json_type) pairs of a body's top-level fields; NULL when it is not a JSON object.
+
+    A name that a body repeats with values of several types gives one pair for
+    each.  The session must have REPEATED_NAMES_CONF set to true.
+    """
+    held = F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,variant>>"), F.lit(0))
+
+    def pair(entry: Column) -> Column:
+        kind = F.coalesce(F.regexp_extract(F.schema_of_variant(entry["value"]), "^[A-Z]+", 0), F.lit("VOID"))
+        named = F.when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind)).when(kind == "VOID", "null")
+        return F.struct(entry["key"].alias("field_name"), named.otherwise("number").alias("json_type"))
+
+    return F.when(is_json_object(text), F.array_distinct(F.transform(F.map_entries(held), pair)))
+
+
 def body_measures(text: Column | str) -> Column:
     """The six measures of a body as text, or NULL when the body is not a JSON object.
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.functions.json_text import body_fields
 from reelhouse.functions.values import run_date_from_text, run_date_text, utc_date
+from reelhouse.schemas import MEASURE_FIELDS
 from reelhouse.sources.media_list import ids_to_fetch
 
 
@@ -136,3 +138,24 @@ def tracked_id_issues(tracked: DataFrame) -> DataFrame:
     return per_entry.select(
         "list_name", "media_id", "entries", F.explode(F.filter(issues, lambda i: i.isNotNull())).alias("issue")
     )
+
+
+def field_drift(bronze: DataFrame) -> DataFrame:
+    """Top-level fields of the API bodies by JSON type: how many records had them, and over which run dates.
+
+    Bodies that are not one JSON object are left out.  Fields outside the fixed
+    schema show up here although the bronze reader drops them.
+    """
+    found = bronze.select(
+        run_date_from_text(run_date_text("source_file")).alias("run_date"),
+        F.explode(body_fields(F.col("response_text"))).alias("f"),
+    )
+    return (
+        found.groupBy("f.field_name", "f.json_type")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.min("run_date").alias("first_run_date"),
+            F.max("run_date").alias("last_run_date"),
+        )
+        .withColumn("is_measure", F.col("field_name").isin(MEASURE_FIELDS))
+    )

@@ -30,6 +30,8 @@ SURVIVOR_ORDER = [
     "processed_at",
 ]
 
+FACT_MEASURES = ["load_count", "play_count", "play_rate", "hours_watched", "engagement", "visitor_count"]
+
 
 def guard_non_empty(silver: DataFrame) -> DataFrame:
     """Fail before any gold write when silver has no rows; else pass it through."""
@@ -101,6 +103,24 @@ def build_fact(silver: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Fact rows of `after` that `before` lacks ('insert') or holds with other measures ('update').
+
+    Keys match as exact text with NULL as a value.  Times do not count as a
+    difference, so a refetch that brought the same measures gives no row.
+    """
+    keys = ["media_id", "engagement_date"]
+    old = before.select(*[F.col(k).alias(f"old_{k}") for k in keys], F.struct(*FACT_MEASURES).alias("old"))
+    same_key = [F.col(k).eqNullSafe(F.col(f"old_{k}")) for k in keys]
+    change = F.when(F.col("old").isNull(), "insert").when(~F.col("old").eqNullSafe(F.struct(*FACT_MEASURES)), "update")
+    return (
+        after.select(*keys, *FACT_MEASURES)
+        .join(old, same_key, "left")
+        .select(*keys, change.alias("change"), *FACT_MEASURES)
+        .filter("change IS NOT NULL")
+    )
+
+
 def build_dim_media(silver: DataFrame, settings: Settings) -> DataFrame:
     """One row per distinct media id seen in silver (all NULL ids form one row)."""
     clock = settings.clock_col()

@@ -32,6 +32,23 @@ def sort_engagement_report(report: DataFrame) -> DataFrame:
     return report.orderBy(F.desc_nulls_last("engagement_date"), F.asc_nulls_last("media_name"))
 
 
+def list_engagement_by_date(fact: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Totals of each configured list's media per engagement date.
+
+    An id entered twice in a list counts once, one in two lists counts in both.
+    Snapshots are added across the media of one date only.  Counts are added as
+    decimals, since a sum of 64-bit counts may not fit 64 bits.
+    """
+    members = tracked.filter("media_id IS NOT NULL").select("list_name", "media_id").distinct()
+    exact = [F.sum(F.col(c).cast("decimal(38,0)")).alias(c) for c in ("load_count", "play_count")]
+    return (
+        fact.filter("engagement_date IS NOT NULL")
+        .join(members, "media_id")
+        .groupBy("list_name", "engagement_date")
+        .agg(F.count(F.lit(1)).alias("media_count"), *exact, F.sum("hours_watched").alias("hours_watched"))
+    )
+
+
 def rows_by_date(fact: DataFrame) -> DataFrame:
     """Fact rows per engagement date (a NULL date is its own group)."""
     return fact.groupBy("engagement_date").agg(F.count(F.lit(1)).alias("row_count"))

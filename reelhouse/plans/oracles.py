@@ -434,6 +434,16 @@ MEDIA_TO_FETCH = """
 SELECT DISTINCT media_id FROM tracked_media WHERE media_id IS NOT NULL AND media_id <> ''
 """
 
+LIST_ENGAGEMENT = FACT_CTE + """,
+members AS (SELECT DISTINCT list_name, media_id FROM tracked_media WHERE media_id IS NOT NULL)
+SELECT m.list_name, f.engagement_date, count(*) AS media_count,
+       CAST(sum(CAST(f.load_count AS DECIMAL(38, 0))) AS DECIMAL(38, 0)) AS load_count,
+       CAST(sum(CAST(f.play_count AS DECIMAL(38, 0))) AS DECIMAL(38, 0)) AS play_count,
+       sum(f.hours_watched) AS hours_watched
+FROM fact f JOIN members m ON f.media_id = m.media_id
+WHERE f.engagement_date IS NOT NULL GROUP BY 1, 2
+"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Job name -> reference SQL text."""
@@ -487,4 +497,5 @@ def oracle_queries() -> dict[str, str]:
         "run_runbook_checks": RUNBOOK_COUNTS,
         "check_default_visitor": DEFAULT_VISITOR,
         "untracked_bronze_media": UNTRACKED_MEDIA,
+        "list_engagement_by_date": LIST_ENGAGEMENT,
     }

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.config import Settings
+from reelhouse.functions.json_text import REPEATED_NAMES_CONF
 from reelhouse.operators import bronze_stats, checks, forecast, gold, reports, sketches, snapshots
 from reelhouse.operators.silver import typed_measures
 from reelhouse.schemas import MEASURE_FIELDS
@@ -228,3 +229,16 @@ def check_tracked_media_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy of the load forecast on each media's last seven days, held out from the fit."""
     return forecast.backtest_forecast(fact_of(spark, tables_dir, _settings(spark)))
+
+
+def bronze_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and JSON types that the API bodies have carried, and when."""
+    use_utc(spark)
+    spark.conf.set(REPEATED_NAMES_CONF, "true")
+    return bronze_stats.field_drift(bronze_records(spark, tables_dir))
+
+
+def list_engagement_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily engagement of each configured media list."""
+    fact = fact_of(spark, tables_dir, _settings(spark))
+    return reports.list_engagement_by_date(fact, read_table(spark, tables_dir, "tracked_media"))
