@@ -24,6 +24,7 @@ from reelhouse.llm.common import free_name, small_batches
 from reelhouse.sources.tables import read_table
 
 WINDOW = 5
+STRETCH = 2000
 SYMBOLS = b"#*$%&|<>"
 UPPER = bytes(range(65, 91))
 LETTERS = UPPER + bytes(range(97, 123))
@@ -50,6 +51,15 @@ def repeated_words(words: list[bytes]) -> int:
     return covered
 
 
+def distinct_words(words: list[bytes]) -> int:
+    """Distinct words of each stretch of 2000, summed up.
+
+    The share of repeated words in a whole text rises with its length in any
+    prose; within stretches of one length it does not.
+    """
+    return sum(len(set(words[i : i + STRETCH])) for i in range(0, len(words), STRETCH))
+
+
 def text_stats(text: str | None) -> tuple[int, ...]:
     """The counts named in STATS; a missing text counts as an empty one."""
     text = text or ""
@@ -64,7 +74,7 @@ def text_stats(text: str | None) -> tuple[int, ...]:
         len(lines),
         len(lines) - len(set(lines)),
         repeated_words(words),
-        len(set(words)),
+        distinct_words(words),
         without(LETTERS),
         without(UPPER),
         data.count(b"!"),

@@ -79,6 +79,14 @@ def test_quality_rules_agree_with_labels(spark, sf001):
     assert kept[1] > 0.95 and kept[0] < 0.1
 
 
+def test_long_clean_texts_are_kept(spark, sf001):
+    """Made-up prose of 60,000 words from a vocabulary of 8,000: most words come again, though seldom soon."""
+    long = " ".join(f"{WORDS[i % len(WORDS)]}{chr(97 + i // 18 % 26)}{chr(97 + i // 468)}" for i in np.random.default_rng(4).integers(0, 8000, 60_000))
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    both = docs.union(spark.createDataFrame([(-1, long)], "doc_id bigint, text string"))
+    assert quality_rules.keep_good(spark, both).filter("doc_id = -1").count() == 1
+
+
 def test_byte_pairs_match_the_library_and_decode_exactly():
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
     library, own = LibraryTokenizer.from_file(path), bpe.Tokenizer(bpe.read_vocabulary())
