@@ -1,12 +1,13 @@
 """Near-duplicate documents: an exact Jaccard join over sets of word shingles.
 
-Documents with equal sets are collapsed first.  The rest are grouped by
-identical prefixes: shingles are put in several random orders, the same for all
-documents, and the prefix of a set in an order is its first few shingles.  Two
-sets above the threshold have a common prefix in at least one order, but for a
-chance below one in ten million.  Groups that share documents are merged; their
-members, and only they, are expanded to whole sets and compared exactly, in
-blocks of bounded size.
+Documents with equal sets are collapsed first.  Small sets are then grouped by
+what is left of them without each one or two shingles, which finds all pairs.
+The rest are grouped by identical prefixes: shingles are put in several random
+orders, the same for all documents, and the prefix of a set in an order is its
+first few shingles.  Two sets above the threshold have a common prefix in at
+least one order, but for a chance below one in ten million.  Groups that share
+documents are merged; their members, and only they, are expanded to whole sets
+and compared exactly, in blocks of bounded size.
 
 Texts that merely share a passage seldom agree on a whole prefix, and common
 words weigh no more than rare ones, so no frequencies have to be counted.
@@ -16,6 +17,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +32,40 @@ from reelhouse.sources.tables import read_table
 MISSED = 1e-7
 BLOCK = 512
 COLUMNS_AT_ONCE = 4096
-SETS = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, prefixes array<bigint>"
+SETS = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, keys array<bigint>"
 
 
+def left_out(size: int, percent: int) -> int:
+    """How many shingles a set of this size can hold that a similar one lacks."""
+    return (100 - percent) * size // 100
+
+
+@cache
+def small_size(percent: int) -> int:
+    """The largest size of sets that are grouped by what they leave out: one shingle, or two below 90 percent."""
+    most = 1 if percent >= 90 else 2
+    return -(-100 * (most + 1) // max(100 - percent, 1)) - 1
+
+
+def least_common(union: int, percent: int) -> int:
+    return -(-percent * union // 100)
+
+
+@cache
 def prefix_length(percent: int) -> int:
-    return 8 if percent >= 90 else 6
+    return min(8 if percent >= 90 else 6, least_common(small_size(percent) + 1, percent))
 
 
+@cache
 def n_orders(percent: int) -> int:
-    """How many orders leave a pair at the threshold without a common prefix with a chance of MISSED."""
-    return math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** prefix_length(percent)))
+    """How many orders leave a pair at the threshold without a common prefix with a chance of at most MISSED.
+
+    The chance that one order gives a common prefix is lowest for some small
+    union of the two sets, and nears a power of the threshold for large ones.
+    """
+    length, low = prefix_length(percent), small_size(percent) + 1
+    chance = min(math.comb(least_common(n, percent), length) / math.comb(n, length) for n in range(low, low + 1000))
+    return math.ceil(math.log(MISSED) / math.log1p(-chance)) if chance < 1 else 1
 
 
 def shingle_set(hashes: WordHashes, text: str | None, words: int) -> np.ndarray:
@@ -46,9 +73,20 @@ def shingle_set(hashes: WordHashes, text: str | None, words: int) -> np.ndarray:
     return np.unique(shingle_hashes(hashes.of((text or "").encode().lower().split()), words))
 
 
+def remainders(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """A number for each subset that a similar set may have in common with this one."""
+    marks = mix64(shingles)
+    total = marks.sum(dtype=np.uint64)
+    sums = [np.array([total])]
+    for n in range(1, left_out(len(shingles), percent) + 1):
+        gone = np.array(list(combinations(range(len(shingles)), n)))
+        sums.append(total - marks[gone].sum(1, dtype=np.uint64))
+    return mix64(np.concatenate(sums)).view(np.int64)
+
+
 def prefixes(shingles: np.ndarray, percent: int) -> np.ndarray:
     """A number for the prefix of a set in each order."""
-    length = min(prefix_length(percent), len(shingles))
+    length = prefix_length(percent)
     factors = mix64(np.arange(1, n_orders(percent) + 1, dtype=np.uint64)) | np.uint64(1)
     places = shingles[:, None] * factors
     if length < len(shingles):
@@ -59,6 +97,21 @@ def prefixes(shingles: np.ndarray, percent: int) -> np.ndarray:
     return total.view(np.int64)
 
 
+def group_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Numbers of which two similar sets have one in common.
+
+    Sets a little below the limit for small ones have both kinds, since a
+    similar set may lie above it.
+    """
+    small, size = small_size(percent), len(shingles)
+    keys = [np.zeros(0, np.int64)]
+    if size <= small:
+        keys.append(remainders(shingles, percent))
+    if size >= least_common(small + 1, percent):
+        keys.append(prefixes(shingles, percent))
+    return np.concatenate(keys)
+
+
 def set_table(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -67,12 +120,12 @@ def set_table(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 own = shingle_set(hashes, text.as_py(), words)
                 sums = np.array([own.sum(), mix64(own).sum()], np.uint64).view(np.int64).tolist()
-                rows.append((doc_id, len(own), *sums, prefixes(own, percent) if len(own) else None))
+                rows.append((doc_id, len(own), *sums, group_keys(own, percent) if len(own) else None))
             columns = list(zip(*rows)) or [[]] * 5
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(columns, kinds)],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "prefixes"],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "keys"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(build, SETS)
@@ -166,12 +219,12 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words: int = 5, perc
         spark,
         sets.filter("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy(*same)
-        .agg(F.min("doc_id").alias("first"), F.first("prefixes").alias("prefixes")),
+        .agg(F.min("doc_id").alias("first"), F.first("keys").alias("keys")),
         "distinct-sets",
     )
-    keyed = distinct.select("first", F.explode("prefixes").alias("prefix"))
-    groups = keyed.groupBy("prefix").agg(F.min("first").alias("a"), F.max("first").alias("last")).filter("a < last")
-    shared = keyed.join(groups, "prefix").select("a", F.col("first").alias("b"))
+    keyed = distinct.select("first", F.explode("keys").alias("key"))
+    groups = keyed.groupBy("key").agg(F.min("first").alias("a"), F.max("first").alias("last")).filter("a < last")
+    shared = keyed.join(groups, "key").select("a", F.col("first").alias("b"))
     candidates = written(spark, components(spark, contracted(shared)), "candidates")
     found = components(spark, similar_links(spark, docs, candidates, words, percent))
     merged = distinct.join(found, F.col("first") == F.col("node"), "left").select(

@@ -223,6 +223,29 @@ def test_similar_sets_match_brute_force(spark, unique):
         assert {i: found[i].component_id for i in found} == group
 
 
+def test_similar_sets_of_every_size_share_a_key():
+    """Pairs just above the threshold, with their differences on either side."""
+    pick = np.random.default_rng(6)
+    for percent in (80, 90):
+        for union in range(2, 60):
+            apart = (100 - percent) * union // 100
+            for left in range(apart + 1):
+                for _ in range(20):
+                    both = pick.integers(0, 2**63, union).astype(np.uint64)
+                    a, b = both[left:], np.delete(both, slice(left, apart))
+                    assert np.intersect1d(similar_sets.group_keys(a, percent), similar_sets.group_keys(b, percent)).size
+
+
+def test_short_similar_texts_are_linked(spark):
+    texts = {}
+    for i in range(40):  # nine words and the same with one more, eight words and the same with one more
+        words = prose(100 + i, 10).split()
+        texts |= {4 * i: words[:9], 4 * i + 1: words, 4 * i + 2: ["x", *words[1:8]], 4 * i + 3: ["x", *words[1:9]]}
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in similar_sets.similar_documents(spark, docs).collect()}
+    assert all(found[i + 1] == found[i] for i in range(0, 160, 2))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(200)] + [(1000, i) for i in range(1001, 1100)] + [(7, 7)]
     found = components(spark, spark.createDataFrame(links, "a bigint, b bigint").repartition(8)).collect()
