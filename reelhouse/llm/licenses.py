@@ -1,125 +1,211 @@
-"""License notices in running text.
-
-A notice is a template of five-word shingles.  Windows as long as the template
-slide over a text one word at a time; a window that holds four fifths of a
-template shares at least two thirds of their joint shingles, and then one of 16
-MinHash bands of one row agrees with a chance above 0.9999999.  Every window
-retrieved is then compared exactly: the share of the template's shingles that
-the text holds there.
+"""License texts, headers, one-line notices and SPDX tags in running text.
+
+Full texts and standard headers are templates of five-word shingles.  Every
+shingle of a text is looked up among those of all templates, and a template
+counts as found where a stretch about as long as itself holds enough of them.
+
+One-line notices are a license's name after words such as "licensed under the".
+The name has to be there; some of the words before it may differ.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.llm.common import WordHashes, mix64, shingle_hashes
+from reelhouse.llm.common import WordHashes, shingle_hashes
 from reelhouse.sources.tables import read_table
 
 SHINGLE = 5
-BANDS = 16
-WORDS_AT_ONCE = 200_000
 FOUND = "doc_id bigint, license string, containment double, first_word bigint"
-
-# Usual one-line notices, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "BSD-3-Clause": "Released under the BSD 3-Clause License.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
-    "MPL-2.0": "Licensed under the Mozilla Public License, Version 2.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+TEXTS = Path(__file__).with_name("license_texts")
+
+TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
+TAG_PART = re.compile(r"\(|\)|[A-Za-z0-9.+:-]+")
+
+# What the Free Software Foundation asks to put at the start of each file.
+GRANT = (
+    "{0} is free software: you can redistribute it and/or modify it under the terms of the {1} as published by "
+    "the Free Software Foundation, either version {2} of the License, or (at your option) any later version."
+)
+NO_WARRANTY = (
+    " {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+    "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {1} for more details."
+)
+APACHE = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+    "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
+)
+MOZILLA = (
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+    "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+)
+GNU = [
+    ("GPL", "GNU General Public License", ("2", "3")),
+    ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+    ("AGPL", "GNU Affero General Public License", ("3",)),
+]
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+VERBS = ["licensed", "released", "distributed", "available", "published", "provided"]
+LEADS = [f"{verb} {rest}".split() for verb, rest in product(VERBS, ["under", "under the", "under the terms of the"])]
+LEADS.append("this work is licensed under the".split())
+
+
+def spdx(family: str, version: str) -> str:
+    return f"{family}-{version}" if "." in version else f"{family}-{version}.0"
+
+
+def templates() -> list[tuple[str, str]]:
+    """Full texts and standard headers, each with its SPDX identifier."""
+    out = [(path.stem, path.read_text("utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    out += [("Apache-2.0", APACHE), ("MPL-2.0", MOZILLA)]
+    for family, name, versions in GNU:
+        for version, work in product(versions, ("This program", "This library")):
+            out += [(spdx(family, version), form.format(work, name, version)) for form in (GRANT, GRANT + NO_WARRANTY)]
+    return out
+
+
+def names() -> list[tuple[str, str]]:
+    """The names that one-line notices use, each with its SPDX identifier."""
+    out = [("MIT", "MIT License"), ("MIT", "MIT/X11 License"), ("ISC", "ISC License"), ("Zlib", "zlib License")]
+    for n in "23":
+        out += [(f"BSD-{n}-Clause", f"{a} License") for a in (f"BSD {n}-Clause", f"BSD-{n}-Clause", f"{n}-Clause BSD")]
+    out += [("BSD-3-Clause", f"{a} BSD License") for a in ("New", "Modified")]
+    out += [("BSD-2-Clause", "Simplified BSD License"), ("Apache-2.0", "Apache-2.0 License"), ("Apache-2.0", "Apache 2.0 License")]
+    families = [("Apache", "Apache License", ("2.0",)), ("MPL", "Mozilla Public License", ("1.1", "2.0")), *GNU]
+    for family, name, versions in families:
+        for version, long in product(versions, (name, family, f"GNU {family}")):
+            numbers = {version, spdx("", version)[1:]}
+            for number in numbers:
+                out += [(spdx(family, version), f"{long} {v}{number}") for v in ("", "v", "v ", "version ")]
+                out += [(spdx(family, version), f"version {number} of the {long}"), (spdx(family, version), f"{long}v{number}")]
+    for (short, long), version in product(CREATIVE_COMMONS.items(), ("2.0", "2.5", "3.0", "4.0")):
+        forms = (f"CC {short}", f"CC-{short}", f"Creative Commons {long}")
+        out += [(f"CC-{short}-{version}", f"{form} {version}") for form in forms]
+        out += [(f"CC-{short}-{version}", f"CC-{short}-{version}"), (f"CC-{short}-{version}", f"Creative Commons {long} International {version}")]
+    return out
 
 
 def words_of(text: str | None) -> list[bytes]:
     """Lower-case words without the marks that differ between copies of a notice."""
-    return (text or "").encode().lower().translate(None, b".,;:\"'()*").split()
-
-
-def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of each run of width values."""
-    size = 1
-    while 2 * size <= width:
-        values = np.minimum(values[:-size], values[size:])
-        size *= 2
-    rest = width - size
-    return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
+    data = (text or "").encode().lower().translate(None, b".,;:\"'()*#/<>")
+    return data.replace(b"licence", b"license").split()
+
+
+def densest(at: np.ndarray, kinds: np.ndarray, span: int) -> tuple[int, int, int]:
+    """The most distinct kinds within `span` places, and the first and last place of that stretch."""
+    best, low, held = (0, 0, 0), 0, {}
+    at, kinds = at.tolist(), kinds.tolist()
+    for place, kind in zip(at, kinds):
+        held[kind] = held.get(kind, 0) + 1
+        while place - at[low] >= span:
+            held[kinds[low]] -= 1
+            if not held[kinds[low]]:
+                del held[kinds[low]]
+            low += 1
+        if len(held) > best[0]:
+            best = (len(held), at[low], place)
+    return best
 
 
 class Finder:
-    def __init__(self, notices: dict[str, str], least: float):
+    def __init__(self, texts: list[tuple[str, str]], least: float, named: bool = True):
         self.hashes, self.least = WordHashes(), least
-        self.factors = mix64(np.arange(1, BANDS + 1, dtype=np.uint64)) | np.uint64(1)
-        self.by_width: dict[int, list[tuple[str, np.ndarray, np.ndarray]]] = {}
-        for name, text in notices.items():
-            words = self.hashes.of(words_of(text))
-            if len(words) < SHINGLE:
-                raise ValueError(f"the notice of {name} has fewer than {SHINGLE} words")
-            grams = shingle_hashes(words, SHINGLE)
-            keys = (grams[:, None] * self.factors).min(0)
-            self.by_width.setdefault(len(grams), []).append((name, np.unique(grams), keys))
-
-    def find(self, texts: list[str | None]) -> Iterator[tuple[int, str, float, int]]:
-        """For each text and notice found in it: the text's place in the list, name, best containment and word."""
-        grams = [shingle_hashes(self.hashes.of(words_of(t)), SHINGLE) for t in texts]
-        sizes = np.array([len(g) for g in grams])
-        starts = np.cumsum(sizes) - sizes
-        line = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
-        best: dict[tuple[int, str], tuple[float, int]] = {}
-        for width, notices in self.by_width.items():
-            if len(line) < width:
+        self.templates = []
+        for name, text in texts:
+            grams = shingle_hashes(self.hashes.of(words_of(text)), SHINGLE)
+            self.templates.append((name, np.unique(grams), len(grams)))
+        self.known = np.unique(np.concatenate([grams for _, grams, _ in self.templates]))
+        self.fewest = least * min(len(grams) for _, grams, _ in self.templates)
+        self.names: dict[bytes, list[tuple[str, list[bytes]]]] = {}
+        self.named = named
+        for name, text in names() if named else []:
+            words = words_of(text)
+            self.names.setdefault(words[0], []).append((name, words))
+        self.leads = [[word.encode() for word in lead] for lead in LEADS]
+        self.starts = self.hashes.of(list(self.names))
+
+    def long_ones(self, hashes: np.ndarray) -> Iterator[tuple[int, float, str, int, int]]:
+        grams = shingle_hashes(hashes, SHINGLE)
+        places = np.minimum(np.searchsorted(self.known, grams), len(self.known) - 1)
+        at = np.flatnonzero(self.known[places] == grams)
+        if len(at) < self.fewest:
+            return
+        for name, template, length in self.templates:
+            kinds = np.minimum(np.searchsorted(template, grams[at]), len(template) - 1)
+            own = template[kinds] == grams[at]
+            if own.sum() >= self.least * len(template):
+                n, first, last = densest(at[own], kinds[own], length + length // 4)
+                if n >= self.least * len(template):
+                    yield n + SHINGLE - 1, n / len(template), name, first, last + SHINGLE
+
+    def short_ones(self, words: list[bytes], hashes: np.ndarray) -> Iterator[tuple[int, float, str, int, int]]:
+        for at in np.flatnonzero(np.isin(hashes, self.starts)).tolist():
+            for name, own in self.names.get(words[at], []):
+                if words[at : at + len(own)] != own:
+                    continue
+                for lead in self.leads:
+                    start = at - len(lead)
+                    held = [i for i, word in enumerate(lead, start) if i >= 0 and words[i] == word]
+                    n, total = len(held) + len(own), len(lead) + len(own)
+                    if 2 * len(held) >= len(lead) and n >= self.least * total:
+                        yield n, n / total, name, held[0], at + len(own)
+
+    def find(self, text: str | None) -> Iterator[tuple[str, float, int]]:
+        """Each license found in a text with its best containment and the word it begins at."""
+        words = words_of(text)
+        if not words:
+            return
+        hashes = self.hashes.of(words)
+        # Licenses share passages; where several match, the one with most words in common names the place.
+        taken: list[tuple[str, int, int]] = []
+        best: dict[str, tuple[float, int]] = {}
+        for _, share, name, first, end in sorted([*self.long_ones(hashes), *self.short_ones(words, hashes)], key=lambda x: (-x[0], -x[1], x[2:])):
+            if any(name != other and 2 * (min(end, e) - max(first, f)) > end - first for other, f, e in taken):
                 continue
-            hits: dict[str, list[np.ndarray]] = {name: [] for name, *_ in notices}
-            for band, factor in enumerate(self.factors):
-                least = sliding_min(line * factor, width)
-                for name, _, keys in notices:
-                    hits[name].append(np.flatnonzero(least == keys[band]))
-            for name, template, _ in notices:
-                for at in np.unique(np.concatenate(hits[name])).tolist():
-                    # A window may begin in one text and end in the next; only its own text's part counts.
-                    for text in {int(np.searchsorted(starts, p, "right")) - 1 for p in (at, at + width - 1)}:
-                        low = max(at - width // 4, int(starts[text]))
-                        high = min(at + width + width // 4, int(starts[text] + sizes[text]))
-                        share = float(np.isin(template, line[low:high]).mean())
-                        if share >= self.least and share > best.get((text, name), (0.0, 0))[0]:
-                            first = low + int(np.argmax(np.isin(line[low:high], template)))
-                            best[text, name] = (share, first - int(starts[text]))
-        # Notices that differ in a word or two are found together; the best match names the place.
-        taken: set[tuple[int, int]] = set()
-        for (text, name), (share, word) in sorted(best.items(), key=lambda x: (-x[1][0], x[0])):
-            if (text, word) not in taken:
-                taken.add((text, word))
-                yield text, name, share, word
+            taken.append((name, first, end))
+            if share > best.get(name, (0.0, 0))[0]:
+                best[name] = (share, first)
+        for tag in TAG.finditer(text) if self.named else ():
+            place, skip = len(words_of(text[: tag.start()])), False
+            for part in TAG_PART.findall(tag[1]):
+                # The word after WITH names an exception, not a license.
+                if part.upper() not in ("AND", "OR", "WITH", "(", ")") and not skip and re.search(r"\w", part):
+                    best.setdefault(part, (1.0, place))
+                skip = part.upper() == "WITH"
+        for name, (share, first) in best.items():
+            yield name, share, first
 
 
 def find_notices(docs: DataFrame, notices: dict[str, str] | None = None, least: float = 0.8) -> DataFrame:
-    """A row for each document and notice found: doc_id, license, containment and the word it begins at.
+    """A row for each document and license found: doc_id, license, containment and the word it begins at.
 
-    A notice counts when the text holds at least `least` of its shingles in one
-    place.  Missing and empty texts hold none; repeated rows repeat theirs.
+    A text or header counts when the document holds at least `least` of its
+    shingles in one place, a one-line notice when it holds that share of its
+    words, and an SPDX tag always, for each license it names.  Missing and empty
+    texts hold none; repeated rows repeat theirs.  With `notices`, texts by name,
+    only those are looked for.
     """
-    notices = notices or NOTICES
+    texts = list(notices.items()) if notices else templates()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = Finder(notices, least)
+        finder = Finder(texts, least, named=not notices)
         for batch in batches:
-            ids, texts, size = [], [], 0
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids.append(doc_id)
-                texts.append(text.as_py())
-                size += len(texts[-1] or "") // 6
-                if size >= WORDS_AT_ONCE:
-                    yield found(ids, finder.find(texts))
-                    ids, texts, size = [], [], 0
-            yield found(ids, finder.find(texts))
+            ids = batch["doc_id"].to_pylist()
+            yield found(ids, ((i, *row) for i, text in enumerate(batch["text"]) for row in finder.find(text.as_py())))
 
     return docs.select("doc_id", "text").mapInArrow(scan, FOUND)
 

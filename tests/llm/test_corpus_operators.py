@@ -160,6 +160,18 @@ def test_license_notices_are_found_whole_or_nearly_whole(spark):
     assert found == {(0, "Apache-2.0"), (1, "GPL-3.0")}
 
 
+def test_license_texts_headers_tags_and_altered_notices_are_found():
+    finder = licenses.Finder(licenses.templates(), 0.8)
+    found = lambda text: {name for name, *_ in finder.find(text)}
+    for name, text in licenses.templates():
+        assert found(f"some code {text} more code") == {name}
+        assert found("# " + text.replace("\n", "\n# ")) == {name}
+    assert found("Licensed under the MIT License") == found("Released with the MIT licence") == {"MIT"}
+    assert found("distributed under the terms of the GNU GPL v3") == {"GPL-3.0"}
+    assert found("// SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-2.0-only WITH Classpath-exception-2.0\n") == {"MIT", "Apache-2.0", "GPL-2.0-only"}
+    assert not found("The MIT License is short. The GNU Affero General Public License, version 3, is long.")
+
+
 def test_classifier_on_held_out_labels(spark, sf001):
     rows = classifier.score_documents(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     held = rows.filter("held_out").toPandas()
