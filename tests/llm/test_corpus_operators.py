@@ -188,6 +188,19 @@ def test_shards_weigh_the_same_and_have_no_gaps(spark, sf001):
         assert sorted(slots) == list(range(len(slots)))
 
 
+def test_copies_stay_in_one_shard_while_they_fit(spark):
+    """Made-up texts: copies that are 3 % of the corpus, copies that are 20 %, and others."""
+    text = "text number {:05}".format  # of one length, so that bytes, words and rows fill a shard together
+    texts = [text(1)] * 300 + [text(2)] * 2000 + [text(10 + i) for i in range(7700)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = sharding.deal(spark, docs).toPandas().sort_values("doc_id")
+    assert rows["shard"][rows.doc_id < 300].nunique() == 1
+    assert rows["shard"][rows.doc_id.between(300, 2299)].nunique() == 4
+    sizes = rows.groupby("shard")["size"].sum()
+    assert len(sizes) == 16 and sizes.max() < 1.05 * sizes.min()
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in rows.groupby("shard")["slot"])
+
+
 def test_repeated_passages_match_brute_force(spark, unique):
     cut = {r.doc_id: r.runs for r in repeats.covered_runs(spark, unique).collect()}
     seen: set[bytes] = set()
@@ -217,6 +230,22 @@ def test_near_vectors_match_brute_force(spark):
     assert all(found[i].kept == (found[i].component_id == i) for i in found)
 
 
+def test_near_vectors_are_found_among_many_copies(spark):
+    """1,000 pairs just above the threshold, each vector 20 times."""
+    pick = np.random.default_rng(8)
+    a, b = vectors.unit(pick.standard_normal((1000, 64))), pick.standard_normal((1000, 64))
+    b = vectors.unit(b - (a * b).sum(1, keepdims=True) * a)
+    data = np.stack([a, 0.951 * a + np.sqrt(1 - 0.951**2) * b], 1).reshape(2000, 64)
+    once = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "i bigint, embedding array<double>")
+    rows = once.crossJoin(spark.range(20)).selectExpr("20 * i + id AS vec_id", "embedding")
+    found = vectors.near_vectors(spark, rows).toPandas()
+    assert (found.n_links == 39).all() and (found.component_id == found.vec_id // 40 * 40).all()
+
+
+def test_passes_grow_with_the_table():
+    assert vectors.n_passes(10, 0.95, 12) == 16 < vectors.n_passes(10**5, 0.95, 12) < vectors.n_passes(10**6, 0.95, 12)
+
+
 def test_similar_sets_match_brute_force(spark, unique):
     for words, percent in ((3, 90), (5, 80)):
         found = {r.doc_id: r for r in similar_sets.similar_documents(spark, unique, words, percent).collect()}
