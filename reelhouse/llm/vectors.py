@@ -4,7 +4,9 @@ Each pass hashes a vector to the signs of 64 random projections and sorts by
 them, first sign first, so vectors that lie close together mostly end up close
 in the order.  Each is compared with the next few, by exact cosine.  Passes use
 their own projections, and pairs found in any of them are joined into
-components.  All passes share one range-sorted shuffle.
+components.  All passes share one range-sorted shuffle.  Equal vectors are
+collapsed first, so that copies take no places in the order, and the number of
+passes grows with the number of different vectors.
 
 A component's links are then counted exactly, by comparing its members in
 blocks of bounded size, so large groups lose none to the width of the window.
@@ -12,6 +14,7 @@ blocks of bounded size, so large groups lose none to the width of the window.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.common import written
-from reelhouse.llm.components import LINKS, as_links, components, stars, with_components
+from reelhouse.llm.components import LINKS, as_links, components, stars
 from reelhouse.sources.tables import read_table
 
 PASSES = 16
+RECALL = 0.999
 WINDOW = 12
 BLOCK = 1024
 
@@ -32,6 +36,18 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def n_passes(n: int, least: float, window: int) -> int:
+    """Passes that find a pair at the threshold among n different vectors with a chance of RECALL, PASSES at least.
+
+    A projection gives both vectors the same sign with a chance of 1 - angle / pi.
+    The pair comes within the window when about log2(n / window) leading signs
+    agree; this holds for vectors that point in all directions.
+    """
+    same_sign = 1 - math.acos(max(-1.0, min(least, 1.0))) / math.pi
+    chance = same_sign ** math.log2(max(n / window, 1))
+    return PASSES if chance >= 1 else max(PASSES, math.ceil(math.log(1 - RECALL) / math.log1p(-chance)))
+
+
 def projected(vectors: DataFrame, passes: int) -> DataFrame:
     """A row for each vector and pass with its code, the signs of its projections."""
 
@@ -92,7 +108,9 @@ def neighbours(least: float, window: int):
 
 
 def count_links(spark: SparkSession, members: DataFrame, least: float) -> DataFrame:
-    """vec_id and n_links of every member (component, vec_id, vector) of a component.
+    """vec_id and n_links of every member (component, vec_id, vector, copies) of a component.
+
+    A member stands for as many equal vectors as it has copies, itself included.
 
     A component of more than BLOCK members is cut into parts, and each pair of
     parts is a block of its own.  Small components share blocks.
@@ -111,6 +129,7 @@ def count_links(spark: SparkSession, members: DataFrame, least: float) -> DataFr
             "component",
             "vec_id",
             "vector",
+            "copies",
             F.when(F.col("parts") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(tasks))).alias("block"),
             (F.col("parts") > 1).alias("alone"),
         )
@@ -122,16 +141,16 @@ def count_links(spark: SparkSession, members: DataFrame, least: float) -> DataFr
         order = np.argsort(component, kind="stable")
         cuts = [0, *(np.flatnonzero(np.diff(component[order])) + 1).tolist(), len(order)]
         counts = np.zeros(len(order), np.int64)
-        vectors = rows["vector"].to_pylist()
+        vectors, copies = rows["vector"].to_pylist(), rows["copies"].to_numpy()
         for low, high in zip(cuts, cuts[1:]):
             own = order[low:high]
             data = np.frombuffer(b"".join(vectors[r] for r in own), np.float64).reshape(len(own), -1)
             first = part[own] == i
             if first.all():
-                counts[own] = (data @ data.T >= least).sum(1) - 1
+                counts[own] = (data @ data.T >= least) @ copies[own] - 1
             else:
                 near = data[first] @ data[~first].T >= least
-                counts[own[first]], counts[own[~first]] = near.sum(1), near.sum(0)
+                counts[own[first]], counts[own[~first]] = near @ copies[own[~first]], copies[own[first]] @ near
         return pa.table({"vec_id": rows["vec_id"], "n": counts})
 
     counted = blocks.groupBy("block", "alone", "i", "j").applyInArrow(count, "vec_id bigint, n bigint")
@@ -139,14 +158,15 @@ def count_links(spark: SparkSession, members: DataFrame, least: float) -> DataFr
 
 
 def near_vectors(
-    spark: SparkSession, vectors: DataFrame, least: float = 0.95, passes: int = PASSES, window: int = WINDOW
+    spark: SparkSession, vectors: DataFrame, least: float = 0.95, passes: int | None = None, window: int = WINDOW
 ) -> DataFrame:
     """vec_id, n_links, component_id and kept for each row of vectors (vec_id, embedding).
 
     Two vectors link when their cosine, in double precision, is at least `least`.
     Vectors that are missing, empty, zero or hold missing or non-finite numbers
     link with nothing, nor do vectors of different length.  kept marks one
-    vector of each component, the one with the smallest id.
+    vector of each component, the one with the smallest id.  Without `passes`,
+    their number follows from the number of different vectors.
     """
     all_rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
 
@@ -158,27 +178,46 @@ def near_vectors(
                 largest = np.abs(values).max(initial=0)
                 if vec_id is not None and 0 < largest < np.inf:
                     ids.append(vec_id)
-                    rows.append(unit((values / largest)[None])[0])
+                    # Adding zero turns -0.0 into 0.0, so that equal vectors have equal bytes.
+                    rows.append(unit((values / largest)[None])[0] + 0.0)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array([len(r) for r in rows], pa.int64()), pa.array([r.tobytes() for r in rows], pa.binary())],
                 names=["vec_id", "dims", "vector"],
             )
 
     valid = written(spark, all_rows.mapInArrow(check, "vec_id bigint, dims bigint, vector binary"), "vectors")
+    same = ["hash_a", "hash_b"]
+    hashed = valid.withColumn("hash_a", F.xxhash64("vector")).withColumn("hash_b", F.xxhash64(F.lit(1), "vector"))
+    distinct = written(
+        spark,
+        hashed.groupBy(*same).agg(
+            F.min("vec_id").alias("vec_id"),
+            F.count_distinct("vec_id").alias("copies"),
+            F.first("dims").alias("dims"),
+            F.first("vector").alias("vector"),
+        ),
+        "distinct-vectors",
+    )
+    passes = passes or n_passes(distinct.count(), least, window)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ["pass", "dims", "code", "vec_id"]
     links = (
-        projected(valid, passes)
+        projected(distinct, passes)
         .repartitionByRange(tasks, *order)
         .sortWithinPartitions(*order)
         .mapInArrow(neighbours(least, window), LINKS)
     )
     found = written(spark, components(spark, links), "components")
-    members = valid.join(found, valid.vec_id == found.node).select("component", "vec_id", "vector")
-    counts = count_links(spark, members, least)
+    linked = distinct.join(found, distinct.vec_id == found.node, "left").filter("node IS NOT NULL OR copies > 1")
+    placed = linked.withColumn("component", F.coalesce("component", "vec_id"))
+    counts = count_links(spark, placed.select("component", "vec_id", "vector", "copies"), least)
+    groups = placed.select(*same, "vec_id", "component").join(counts, "vec_id").drop("vec_id")
+    # An id that comes with several vectors has the links of all of them.
+    by_id = hashed.select("vec_id", *same).distinct().join(groups, same).groupBy("vec_id")
     return (
-        with_components(all_rows.select("vec_id"), found, "vec_id")
-        .join(counts, "vec_id", "left")
+        all_rows.select("vec_id")
+        .join(by_id.agg(F.sum("n_links").alias("n_links"), F.min("component").alias("component")), "vec_id", "left")
+        .withColumn("component_id", F.coalesce("component", "vec_id"))
         .select(
             "vec_id",
             F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
