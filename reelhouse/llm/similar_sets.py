@@ -236,10 +236,19 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words: int = 5, perc
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest doc_id, with its columns as they were."""
+    """One document of each group of near-duplicates, the one with the smallest doc_id, with its columns as they were.
+
+    Of rows with the same doc_id and text one stays.  Rows without a doc_id are
+    compared only with each other, and only for equal texts, of which one stays.
+    """
     groups = similar_documents(spark, docs, words, percent)
-    others = groups.filter("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    ids = groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n"))
+    marked = written(spark, ids.filter("component_id < doc_id OR n > 1 OR doc_id IS NULL"), "marked-ids")
+    once = docs.filter("doc_id IS NOT NULL").join(marked, "doc_id", "left_anti").select(*docs.columns)
+    # Few rows as a rule, so that whole texts are seldom shuffled.
+    several = marked.filter("doc_id IS NULL OR component_id = doc_id").select(F.col("doc_id").alias("several_id"))
+    again = docs.join(several, F.col("doc_id").eqNullSafe(F.col("several_id")), "left_semi")
+    return once.union(again.dropDuplicates(["doc_id", "text"]))
 
 
 def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -287,6 +287,13 @@ def test_short_similar_texts_are_linked(spark):
     assert all(found[i + 1] == found[i] for i in range(0, 160, 2))
 
 
+def test_repeated_rows_and_rows_without_id_stay_once(spark):
+    a, b, c = prose(1, 30), prose(2, 30), prose(3, 30)
+    rows = [(1, a), (1, a), (2, a), (3, b), (None, c), (None, c), (None, a), (4, None), (4, None)]
+    kept = similar_sets.one_of_each(spark, spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (3, b), (None, c), (None, a), (4, None)])
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(200)] + [(1000, i) for i in range(1001, 1100)] + [(7, 7)]
     found = components(spark, spark.createDataFrame(links, "a bigint, b bigint").repartition(8)).collect()
