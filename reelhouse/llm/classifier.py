@@ -1,9 +1,9 @@
 """A learned quality score: naive Bayes log-count ratios inside a linear support vector machine.
 
 A text is the set of its byte trigrams, with marks for how much of it repeats.
-The log-count ratio of each feature comes from all labelled texts.  It scales
-the feature in a hinge-loss model that dual coordinate descent fits on a bounded
-sample of them; a logistic curve over the margins turns them into scores.
+The log-count ratio of each feature scales it in a hinge-loss model, fitted by
+dual coordinate descent; a logistic curve over the margins turns them into
+scores.  Ratios and weights are learned from a bounded sample of labelled texts.
 
 Features are hashed into a fixed number of places, so neither the counts nor the
 model grow with the corpus.
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.samples import labelled_sample
 from reelhouse.sources.tables import read_table
 
 BITS = 16
@@ -44,24 +45,12 @@ def features(text: str | None) -> np.ndarray:
     return np.flatnonzero(seen).astype(np.int32)
 
 
-def class_counts(labelled: DataFrame) -> np.ndarray:
-    """For each class, how many of its texts have each feature (labelled: text, label 0 or 1)."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, N_FEATURES), np.int64)
-        for batch in batches:
-            for text, label in zip(batch["text"], batch["label"].to_pylist()):
-                totals[label, features(text.as_py())] += 1
-        seen = np.flatnonzero(totals.any(0))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(seen), pa.array(totals[0, seen]), pa.array(totals[1, seen])], names=["place", "bad", "good"]
-        )
-
-    kind = "place bigint, bad bigint, good bigint"
-    sums = labelled.mapInArrow(count, kind).groupBy("place").agg(F.sum("bad"), F.sum("good")).toPandas().to_numpy()
-    out = np.zeros((2, N_FEATURES))
-    out[:, sums[:, 0]] = sums[:, 1:].T
-    return out
+def class_counts(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """For each class, how many of its texts have each feature."""
+    totals = np.zeros((2, N_FEATURES))
+    for row, label in zip(rows, labels):
+        totals[label, row] += 1
+    return totals
 
 
 def log_ratios(counts: np.ndarray) -> np.ndarray:
@@ -119,23 +108,17 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.margin(features(text)) + self.offset, -30, 30))))
 
 
-def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
-    """Fit on labelled (doc_id, text, label 0 or 1).
+def train(labelled: DataFrame) -> Model:
+    """Fit on labelled (doc_id, text, label 0 or 1), a sample that fits on one machine.
 
-    Counts take in every row.  The hinge-loss model is fitted on at most about
-    sample_rows of them, chosen by a hash of doc_id.  Without rows of both
-    classes every text gets the same score.
+    Without rows of both classes every text gets the same score.
     """
-    counts = class_counts(labelled)
-    model = Model(log_ratios(counts), np.zeros(N_FEATURES))
-    n = int(counts[:, 1 << BITS :].sum())
-    part = min(1.0, sample_rows / max(n, 1))
-    chosen = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
-    sample = chosen.select("doc_id", "text", "label").mapInArrow(feature_rows, "doc_id bigint, label int, places binary")
-    sample = sample.toPandas().sort_values(["doc_id", "label"])
-    rows = [np.frombuffer(p, np.int32) for p in sample["places"]]
-    y = np.where(sample["label"].to_numpy(int) == 1, 1, -1)
-    if len(set(y.tolist())) == 2:
+    rows = labelled.select("doc_id", "text", "label").mapInArrow(feature_rows, "doc_id bigint, label int, places binary")
+    sample = rows.toPandas().sort_values(["doc_id", "label", "places"])
+    rows, labels = [np.frombuffer(p, np.int32) for p in sample["places"]], sample["label"].to_numpy(int)
+    model = Model(log_ratios(class_counts(rows, labels)), np.zeros(N_FEATURES))
+    if len(set(labels.tolist())) == 2:
+        y = np.where(labels == 1, 1, -1)
         model.weights = fit_hinge(rows, y, model.scale)
         model.slope, model.offset = fit_curve(np.array([model.margin(r) for r in rows]), y)
     return model
@@ -166,8 +149,7 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    labels = labels.filter(F.col("label").isin(0, 1) & ~held_out)
-    model = train(docs.filter(~held_out).join(labels, "doc_id"))
+    model = train(labelled_sample(docs, labels.filter(~held_out), SAMPLE_ROWS))
     return docs.select("doc_id", held_out.alias("held_out"), scored(spark, model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int")
     )
