@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.sources.tables import new_run_folder
 
@@ -33,6 +34,25 @@ def written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+FILTER_BITS = 26
+
+
+def split_by_ids(docs: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """docs in two parts: rows whose key may be among ids, and rows whose key surely is not.
+
+    The first part holds all rows with such a key and few others, so that an
+    exact join need not shuffle whole texts to find them.  Every task gets a
+    bitmap of the ids' hashes, which has 2**FILTER_BITS bits (8 MB) at most,
+    however many ids there are; only beyond some ten million does it let much through.
+    """
+    slot = f"pmod(xxhash64({key}), {1 << FILTER_BITS})"
+    bits = F.expr(f"shiftleft(1L, cast({slot} & 63 AS int))")
+    held = ids.groupBy(F.expr(f"shiftright({slot}, 6)").alias("held_word")).agg(F.bit_or(bits).alias("held_bits"))
+    marked = docs.join(F.broadcast(held), F.expr(f"shiftright({slot}, 6)") == F.col("held_word"), "left")
+    hit = F.coalesce(F.col("held_bits").bitwiseAND(bits) != 0, F.lit(False))
+    return marked.filter(hit).select(*docs.columns), marked.filter(~hit).select(*docs.columns)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """A column name that df does not have, case aside."""
     taken = {c.lower() for c in df.columns}

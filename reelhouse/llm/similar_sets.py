@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import WordHashes, mix64, shingle_hashes, small_batches, written
+from reelhouse.llm.common import WordHashes, mix64, shingle_hashes, small_batches, split_by_ids, written
 from reelhouse.llm.components import LINKS, as_links, components, contracted, stars
 from reelhouse.sources.tables import read_table
 
@@ -188,8 +188,9 @@ def similar_links(spark: SparkSession, docs: DataFrame, candidates: DataFrame, w
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
     placed = candidates.join(parts, "component")
-    members = docs.select("doc_id", "text").join(placed, F.col("doc_id") == F.col("node"))
-    sets = members.select("component", "parts", "doc_id", shingles("text").alias("shingles"))
+    # Texts stay where they are read: only the sets of candidates are shuffled.
+    members, _ = split_by_ids(docs.select("doc_id", "text"), candidates.select(F.col("node").alias("doc_id")), "doc_id")
+    sets = members.select("doc_id", shingles("text").alias("shingles")).join(placed, F.col("doc_id") == F.col("node")).drop("node")
     several = F.col("parts") > 1
     blocks = (
         sets.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
@@ -244,11 +245,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, words: int = 5, percent: i
     groups = similar_documents(spark, docs, words, percent)
     ids = groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n"))
     marked = written(spark, ids.filter("component_id < doc_id OR n > 1 OR doc_id IS NULL"), "marked-ids")
-    once = docs.filter("doc_id IS NOT NULL").join(marked, "doc_id", "left_anti").select(*docs.columns)
-    # Few rows as a rule, so that whole texts are seldom shuffled.
+    # Whole texts are shuffled only for the marked ids and few others.
+    near, alone = split_by_ids(docs, marked, "doc_id")
+    once = near.filter("doc_id IS NOT NULL").join(marked, "doc_id", "left_anti").select(*docs.columns)
     several = marked.filter("doc_id IS NULL OR component_id = doc_id").select(F.col("doc_id").alias("several_id"))
-    again = docs.join(several, F.col("doc_id").eqNullSafe(F.col("several_id")), "left_semi")
-    return once.union(again.dropDuplicates(["doc_id", "text"]))
+    again = near.join(several, F.col("doc_id").eqNullSafe(F.col("several_id")), "left_semi")
+    return alone.union(once).union(again.dropDuplicates(["doc_id", "text"]))
 
 
 def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

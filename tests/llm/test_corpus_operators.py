@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer as LibraryTokenizer
 
 from reelhouse.llm import bpe, classifier, licenses, mixing, quality_rules, repeats, sharding, similar_sets, vectors, warc
+from reelhouse.llm.common import split_by_ids
 from reelhouse.llm.components import components
 
 # Made up for these tests: prose-like texts, and odd ones.
@@ -242,8 +243,28 @@ def test_near_vectors_are_found_among_many_copies(spark):
     assert (found.n_links == 39).all() and (found.component_id == found.vec_id // 40 * 40).all()
 
 
-def test_passes_grow_with_the_table():
-    assert vectors.n_passes(10, 0.95, 12) == 16 < vectors.n_passes(10**5, 0.95, 12) < vectors.n_passes(10**6, 0.95, 12)
+def test_vectors_with_a_common_direction_keep_their_links(spark):
+    """Like text embeddings: 20,000 vectors with a mean cosine of 0.77, half of them with a partner near the threshold."""
+    pick = np.random.default_rng(9)
+    common = vectors.unit(pick.standard_normal((1, 64)))
+    a = vectors.unit(common + 0.55 * vectors.unit(pick.standard_normal((10_000, 64))))
+    b = pick.standard_normal(a.shape)
+    b = vectors.unit(b - (a * b).sum(1, keepdims=True) * a)
+    data = np.stack([a, 0.952 * a + np.sqrt(1 - 0.952**2) * b], 1).reshape(20_000, 64)
+    assert 0.7 < float((vectors.unit(data)[::7] @ vectors.unit(data)[3]).mean()) < 0.8
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id bigint, embedding array<double>")
+    found = vectors.near_vectors(spark, rows).toPandas()
+    exact = sum(int((data[i : i + 2000] @ data.T >= 0.95).sum()) for i in range(0, 20_000, 2000)) - 20_000
+    assert 0.99 * exact <= found.n_links.sum() <= exact
+
+
+def test_a_filter_by_ids_loses_none(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "'t' AS text").union(spark.sql("SELECT NULL, 'u'"))
+    ids = docs.filter("doc_id % 50 = 0 OR doc_id IS NULL").select("doc_id")
+    near, rest = split_by_ids(docs, ids, "doc_id")
+    assert near.count() + rest.count() == 5001 and near.columns == ["doc_id", "text"]
+    assert rest.join(ids, rest.doc_id.eqNullSafe(ids.doc_id)).isEmpty() and near.count() < 150
+    assert split_by_ids(docs, ids.limit(0), "doc_id")[0].isEmpty()
 
 
 def test_similar_sets_match_brute_force(spark, unique):
