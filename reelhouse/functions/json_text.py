@@ -3,7 +3,8 @@
 Spark's JSON readers re-format numbers (0.0007 comes back as 7.0E-4), but bronze
 keeps each measure as the token text the API sent.  body_measures therefore
 takes the structure from from_json and the numeric token text straight from the
-body, both JVM-side.
+body, both JVM-side.  Where a body repeats a name, at any depth, its tokens are
+walked in order to find the value that belongs to the top-level field.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from reelhouse.schemas import BODY_TEXT, MEASURE_FIELDS
 
 _NUMBER_TOKEN = r'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+# A string, a mark of structure, or a bare value (number, true, false, null).
+_TOKEN = r'"(?:[^"\\]|\\.)*+"|[{}\[\]:,]|[^\s{}\[\]:,"]++'
+_FOUND = "array<struct<name:string,value:string>>"
 
 
 def is_json_object(text: Column) -> Column:
@@ -47,20 +51,55 @@ def body_fields(text: Column) -> Column:
     return F.when(is_json_object(text), F.array_distinct(F.transform(F.map_entries(held), pair)))
 
 
+def top_level_tokens(text: Column) -> Column:
+    """(name, value) of each top-level field of a JSON object, in order, both as the body wrote them.
+
+    An object or array as a value gives its opening bracket alone.
+    """
+
+    def step(state: Column, token: Column) -> Column:
+        opens, closes = token.isin("{", "["), token.isin("}", "]")
+        top = state["depth"] == 1
+        is_value = top & state["after_colon"] & ~closes
+        entry = F.array(F.struct(state["name"].alias("name"), token.alias("value")))
+        return F.struct(
+            (state["depth"] + opens.cast("int") - closes.cast("int")).alias("depth"),
+            F.when(top & ~state["after_colon"] & token.startswith('"'), token).otherwise(state["name"]).alias("name"),
+            F.when(top, token == ":").otherwise(F.lit(False)).alias("after_colon"),
+            F.when(is_value, F.concat(state["found"], entry)).otherwise(state["found"]).alias("found"),
+        )
+
+    start = F.struct(
+        F.lit(0).alias("depth"),
+        F.lit("").alias("name"),
+        F.lit(False).alias("after_colon"),
+        F.array().cast(_FOUND).alias("found"),
+    )
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0)), start, step, lambda state: state["found"])
+
+
+def number_text(text: Column, name: str) -> Column:
+    """The text of the number that a body's top-level field `name` holds; '' where it holds none."""
+    quoted = F.lit(f'"{name}"')
+    own = F.filter(top_level_tokens(text), lambda field: field["name"] == quoted)
+    last = F.regexp_extract(F.coalesce(F.try_element_at(own, F.lit(-1))["value"], F.lit("")), r"^-?[0-9].*", 0)
+    repeated = F.length(F.replace(text, quoted, F.lit(""))) < F.length(text) - len(name) - 2
+    return F.when(repeated, last).otherwise(F.regexp_extract(text, _NUMBER_TOKEN.format(name=name), 1))
+
+
 def body_measures(text: Column | str) -> Column:
     """The six measures of a body as text, or NULL when the body is not a JSON object.
 
     A string value gives its contents, a number its text as written, and an
-    absent name or JSON null gives NULL.  Other fields are ignored.  The
-    written text is used only when it denotes the same number from_json
-    found for the top-level name, so a nested or repeated name cannot leak
-    in; otherwise from_json's text stands.
+    absent name or JSON null gives NULL.  Other fields are ignored.  Of a
+    repeated name the last value counts.  A number's written text is used only
+    when it denotes what from_json found, else from_json's text stands.
     """
     t = F.col(text) if isinstance(text, str) else text
     parsed = F.from_json(t, BODY_TEXT)
     fields = []
     for name in MEASURE_FIELDS:
-        raw = F.regexp_extract(t, _NUMBER_TOKEN.format(name=name), 1)
+        raw = number_text(t, name)
         leaf = parsed[name]
         same = F.coalesce(raw.try_cast("double") == leaf.try_cast("double"), F.lit(False))
         fields.append(F.when(leaf.isNotNull(), F.when((raw != "") & same, raw).otherwise(leaf)).alias(name))

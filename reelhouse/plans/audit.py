@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from reelhouse.functions.json_text import body_measures, envelope_json
 from reelhouse.config import Settings
 from reelhouse.functions.values import media_name, parse_instant, run_date_from_text, run_date_text, utc_date
 from reelhouse.operators import fetch_audit
+from reelhouse.plans.ingestion import advance_state, read_logs, write_logs
 from reelhouse.plans.warehouse import bronze_records
 from reelhouse.sources.media_list import ids_to_fetch
-from reelhouse.sources.tables import new_run_folder, read_table, use_utc
+from reelhouse.sources.tables import new_run_folder, read_table, shared_root, use_utc
 
 
 def _batch(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -21,16 +24,23 @@ def _batch(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return reqs, runs
 
 
+def _logged(spark: SparkSession, logs: DataFrame, outcome: str) -> DataFrame:
+    """Write one log per run and read the logs back."""
+    path = f"{new_run_folder(spark, 'logs')}/{outcome}"
+    write_logs(logs, path)
+    return read_logs(spark, path, logs)
+
+
 def agg_run_success_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Success log of every run whose requests all returned 200."""
+    """Write the success log of every run whose requests all returned 200."""
     reqs, runs = _batch(spark, tables_dir)
-    return fetch_audit.success_log(fetch_audit.run_outcomes(reqs, runs))
+    return _logged(spark, fetch_audit.success_log(fetch_audit.run_outcomes(reqs, runs)), "success")
 
 
 def agg_run_failure_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failure log of every run with a request that did not return 200."""
+    """Write the failure log of every run with a request that did not return 200."""
     reqs, runs = _batch(spark, tables_dir)
-    return fetch_audit.failure_log(fetch_audit.run_outcomes(reqs, runs))
+    return _logged(spark, fetch_audit.failure_log(fetch_audit.run_outcomes(reqs, runs)), "failed")
 
 
 def guard_http_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,12 +124,16 @@ def fn_media_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def state_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the ingestion state of a folder of tables is kept from run to run."""
+    return f"{shared_root(spark)}/reelhouse/ingestion-state/{sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def agg_ingestion_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ingestion high-water mark (last run date with a success log), persisted for the next run."""
+    """The ingestion high-water mark (last run date with a success log), kept where the next run finds it."""
     use_utc(spark)
-    path = f"{new_run_folder(spark, 'state')}/ingestion_state"
-    fetch_audit.ingestion_state(read_table(spark, tables_dir, "run_logs")).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    state = fetch_audit.ingestion_state(read_table(spark, tables_dir, "run_logs"))
+    return advance_state(spark, state, state_path(spark, tables_dir))
 
 
 def list_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,6 +41,9 @@ def run_daily(
 ) -> dict[str, int]:
     """Fetch the listed media (column media_id) and refresh the warehouse; returns the rows of each layer.
 
+    The answers land beside what bronze holds already, records of other stores
+    included (`bring_in`), and silver and gold are rebuilt from all its files.
+    Other columns of `listed` are handed to the transport.
     The run is named by its clock, so a rerun with the same clock replaces its
     own log.  Each refresh writes a folder of its own and the tables are pointed
     to it once it is whole.  A batch that landed nothing leaves them as they are.
@@ -51,15 +54,17 @@ def run_daily(
     run_id = int(settings.clock.timestamp() * 1_000_000)
     run = spark.createDataFrame([(run_id, "media_stats_ingestion", list_name, settings.clock.isoformat())], RUN)
 
+    pending = ids_to_fetch(listed) if listed.columns == ["media_id"] else listed.dropDuplicates(["media_id"]).filter("media_id != ''")
+    extra = tuple(c for c in pending.columns if c != "media_id")
     rounds = retry.answer_rounds(
         spark,
-        ids_to_fetch(listed),
-        lambda pending, _: fetch_media_stats(pending, url_template, token, transport=transport),
+        pending,
+        lambda rest, _: fetch_media_stats(rest, url_template, token, transport=transport, carry=extra),
         f"{lake_root}/_staging/answers/run={run_id}",
         max_rounds,
         backoff_seconds,
     )
-    answers = with_request_ids(retry.last_answers(rounds), run_id)
+    answers = with_request_ids(retry.last_answers(rounds).drop(*extra), run_id)
     result = ingest_batch(spark, answers, run, None, lake_root, settings)
 
     counts: dict[str, int] = {}

@@ -22,6 +22,9 @@ BRONZE_READ = T.StructType(
     ]
 )
 
+# Records brought in from elsewhere also name the file they were first read from.
+BRONZE_FILE = T.StructType([*BRONZE_READ.fields, T.StructField("source_file", T.StringType())])
+
 ENVELOPE_COLUMNS = ["media_id", "endpoint", "status_code", "ingested_at", "response_text", "response_json"]
 
 BRONZE = T.StructType(

@@ -3,8 +3,11 @@
 Each task fetches the ids of its partition with a bearer token and a timeout;
 the number of partitions caps the number of requests in flight.  A transport
 error becomes a row with a NULL status and the error text, never an
-exception, so one bad media cannot fail the batch.  The token is passed to
-the tasks but never written to any column.
+exception, so one bad media cannot fail the batch.
+
+The token goes to the tasks and to the API's own host, and nowhere else: white
+space around it is cut, it is blotted out of bodies and error texts, and a
+redirect to another host does not carry it along.
 
 The transport is a function (url, headers, timeout, row) -> (status, text);
 the default uses urllib.  Tests and replays inject their own.
@@ -12,9 +15,11 @@ the default uses urllib.  Tests and replays inject their own.
 
 from __future__ import annotations
 
+import urllib.error
+import urllib.request
 from collections.abc import Callable
 from datetime import datetime, timezone
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,23 +27,37 @@ from pyspark.sql import functions as F
 FETCHED_DDL = (
     "media_id string, endpoint string, status_code int, fetched_at string, response_text string, error string"
 )
+HIDDEN = "[token]"
 
 Transport = Callable[[str, dict, float, dict], tuple]
 
 
-def urllib_transport(url: str, headers: dict, timeout: float, row: dict) -> tuple:
-    """GET with urllib; returns (status, body text)."""
-    import urllib.error
-    import urllib.request
+class TokenStaysHome(urllib.request.HTTPRedirectHandler):
+    """Follows redirects, without the Authorization header when they lead to another host or drop encryption."""
+
+    def redirect_request(self, req, fp, code, msg, headers, newurl):
+        new = super().redirect_request(req, fp, code, msg, headers, newurl)
+        old, target = urlsplit(req.full_url), urlsplit(newurl)
+        if new is not None and (old.scheme, old.netloc) != (target.scheme, target.netloc):
+            new.remove_header("Authorization")
+        return new
+
 
+def urllib_transport(url: str, headers: dict, timeout: float, row: dict, *handlers: urllib.request.BaseHandler) -> tuple:
+    """GET with urllib; returns (status, body text)."""
+    opener = urllib.request.build_opener(TokenStaysHome, *handlers)
     req = urllib.request.Request(url, headers=headers, method="GET")
     try:
-        with urllib.request.urlopen(req, timeout=timeout) as resp:
+        with opener.open(req, timeout=timeout) as resp:
             return resp.status, resp.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", errors="replace")
 
 
+def without_token(text: str | None, token: str) -> str | None:
+    return text.replace(token, HIDDEN) if text and token else text
+
+
 def fetch_media_stats(
     ids: DataFrame,
     url_template: str,
@@ -56,6 +75,7 @@ def fetch_media_stats(
     named in `carry` are copied from each request row to its answer.
     """
     send = transport or urllib_transport
+    secret = token.strip()
     carried = [(c, ids.schema[c].dataType.simpleString()) for c in carry]
     ddl = ", ".join([f"`{c}` {t}" for c, t in carried] + [FETCHED_DDL])
     names = [c for c, _ in carried] + ["media_id", "endpoint", "status_code", "fetched_at", "response_text", "error"]
@@ -65,7 +85,7 @@ def fetch_media_stats(
 
         import pandas as pd
 
-        headers = {"Authorization": f"Bearer {token}", "Accept": "application/json"}
+        headers = {"Authorization": f"Bearer {secret}", "Accept": "application/json"}
 
         def one(row):
             media_id = row["media_id"]
@@ -76,7 +96,8 @@ def fetch_media_stats(
             except Exception as exc:  # transport failure: no answer
                 status, text, error = None, None, f"{type(exc).__name__}: {exc}"
             stamp = datetime.now(timezone.utc).isoformat(timespec="microseconds")
-            return (*[row[c] for c in carry], media_id, url, status, stamp, text, error)
+            answer = [without_token(t, secret) for t in (url, text, error)]
+            return (*[row[c] for c in carry], media_id, answer[0], status, stamp, *answer[1:])
 
         with ThreadPoolExecutor(max_workers=max(1, threads_per_task)) as pool:
             for pdf in batches:

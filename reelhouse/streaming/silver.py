@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.config import Settings
 from reelhouse.operators.silver import build_silver
-from reelhouse.schemas import BRONZE, BRONZE_READ
+from reelhouse.schemas import BRONZE, BRONZE_FILE, SILVER
 from reelhouse.sources.bronze import DOCUMENT_FILE, envelope_rows
 
 
@@ -30,7 +30,7 @@ def bronze_files_stream(spark: SparkSession, root: str, max_files: int | None =
 
     def reader(glob: str, multi_line: bool):
         r = (
-            spark.readStream.schema(BRONZE_READ)
+            spark.readStream.schema(BRONZE_FILE)
             .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", glob)
             .option("multiLine", str(multi_line).lower())
@@ -45,19 +45,25 @@ def bronze_files_stream(spark: SparkSession, root: str, max_files: int | None =
 
 
 def start_silver_stream(
-    bronze: DataFrame, silver_path: str, checkpoint: str, settings: Settings, once: bool = False
+    bronze: DataFrame, silver_path: str, checkpoint: str, settings: Settings | None = None, once: bool = False
 ) -> StreamingQuery:
-    """Append typed rows to the silver folder; the checkpoint remembers which files were done.
+    """Add typed rows to the silver folder; the checkpoint remembers which files were done.
 
-    The Parquet file sink commits each micro-batch in its own log, so a query
-    stopped part-way and started again neither loses nor repeats a record.
-    processed_at is the clock of the run that processed the row.
+    Each micro-batch replaces a folder of its own, named by its number in the
+    checkpoint, so one that is run again after a stop neither loses nor repeats
+    a record.  processed_at is the clock of the micro-batch, unless the settings
+    or the session pin it.
     """
-    writer = (
-        build_silver(bronze, settings.clock_col())
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+
+    def write(batch: DataFrame, number: int) -> None:
+        clock = (settings or Settings()).resolve(batch.sparkSession).clock_col()
+        build_silver(batch, clock).write.mode("overwrite").parquet(f"{silver_path}/batch={number}")
+
+    writer = bronze.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(once=True) if once else writer.trigger(availableNow=True)
-    return writer.start(silver_path)
+    return writer.start()
+
+
+def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
+    """The silver rows of all micro-batches."""
+    return spark.read.schema(SILVER).option("recursiveFileLookup", "true").parquet(silver_path)

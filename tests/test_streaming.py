@@ -35,7 +35,7 @@ def test_silver_stream_restarts_without_loss_or_repeats(spark, scratch_dir):
         if k == 1:  # a run that stops after one file
             silver.start_silver_stream(silver.bronze_record_stream(spark, arrivals, max_files=1), out, ckpt, SETTINGS, once=True).awaitTermination()
         silver.start_silver_stream(silver.bronze_record_stream(spark, arrivals), out, ckpt, SETTINGS).awaitTermination()
-    got = spark_rows(spark.read.parquet(out))
+    got = spark_rows(silver.read_silver(spark, out))
     want = spark_rows(build_silver(_records(spark, 0, 30), SETTINGS.clock_col()))
     assert same_multiset(got, want)
 
@@ -113,6 +113,6 @@ def test_files_stream_reads_both_layouts_once(spark, scratch_dir):
         for m in ("c", "d", "e"):
             fh.write(json.dumps({"media_id": m, "status_code": 200, "response_json": {"load_count": "2"}}) + "\n")
     silver.start_silver_stream(silver.bronze_files_stream(spark, root), out, ckpt, SETTINGS).awaitTermination()
-    rows = spark.read.parquet(out).collect()
+    rows = silver.read_silver(spark, out).collect()
     assert sorted(r.media_id for r in rows) == ["a", "b", "c", "d", "e"]
     assert {r.media_id: r.run_date.day for r in rows} == {"a": 1, "b": 1, "c": 2, "d": 2, "e": 2}
