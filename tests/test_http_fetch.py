@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import urllib.request
+
 from reelhouse.plans.retry import retry_rounds
-from reelhouse.sources.http import fetch_media_stats
+from reelhouse.sources.http import TokenStaysHome, fetch_media_stats
 
 TOKEN = "made-up-token-for-the-test"
 
@@ -29,6 +31,25 @@ def test_fetch_gives_one_row_per_id_and_never_the_token(spark):
     assert {r.endpoint for r in rows if r.media_id == "ok1"} == {"https://stats.example.invalid/ok1.json"}
 
 
+def test_a_token_read_with_its_line_break_shows_nowhere(spark):
+    def quotes_its_input(url, headers, timeout, row):
+        if row["media_id"] == "echo":
+            return 200, f"you sent {headers}"
+        raise ValueError(f"Invalid header value {headers['Authorization'].encode()!r}")
+
+    ids = spark.createDataFrame([("echo",), ("down",)], "media_id string")
+    rows = fetch_media_stats(ids, "https://stats.example.invalid/{media_id}", f" {TOKEN}\n", transport=quotes_its_input).collect()
+    assert len(rows) == 2 and all(TOKEN not in str(tuple(r)) and "[token]" in str(tuple(r)) for r in rows)
+
+
+def test_redirects_to_other_hosts_do_not_carry_the_token():
+    request = urllib.request.Request("https://a.invalid/x", headers={"Authorization": f"Bearer {TOKEN}", "Accept": "text/plain"})
+    targets = {"https://a.invalid/y": True, "https://b.invalid/x": False, "http://a.invalid/x": False}
+    for target, stays in targets.items():
+        new = TokenStaysHome().redirect_request(request, None, 302, "Found", {}, target)
+        assert new.has_header("Authorization") == stays and new.has_header("Accept")
+
+
 def test_retry_rounds_stop_when_everything_landed(spark, scratch_dir):
     pending = spark.createDataFrame([("2024-03-21", "a", 1), ("2024-03-21", "b", 1)], "run_date string, media_id string, attempts int")
 

@@ -106,3 +106,19 @@ def test_envelope_writes_nulls(spark):
         "media_id": "m1", "endpoint": None, "status_code": None, "ingested_at": None,
         "response_text": None, "response_json": None,
     }
+
+
+def test_numbers_are_those_of_the_top_level_field(spark):
+    bodies = {
+        '{"prev":{"play_count":40.0},"play_count":40}': "40",
+        '{"play_count":40,"prev":{"play_count":40.0}}': "40",
+        '{"play_count":40.0,"play_count":4e1}': "4e1",
+        '{"a":[{"play_count":1},{"play_count":40.00}],"play_count" : 40.0 ,"b":[1,2]}': "40.0",
+        '{"note":"\\"play_count\\":4, \\\\","play_count":4.0,"x":{"play_count":4}}': "4.0",
+        '{"prev":{"play_count":40.0}}': None,
+        '{"prev":{"play_count":40.0},"play_count":"40"}': "40",
+        '{"prev":{"play_count":40.0},"play_count":null}': None,
+    }
+    df = spark.createDataFrame([(b,) for b in bodies], "t string")
+    for row in df.select("t", body_measures("t").alias("b")).collect():
+        assert row.b.play_count == bodies[row.t], row.t

@@ -116,3 +116,23 @@ def test_files_stream_reads_both_layouts_once(spark, scratch_dir):
     rows = silver.read_silver(spark, out).collect()
     assert sorted(r.media_id for r in rows) == ["a", "b", "c", "d", "e"]
     assert {r.media_id: r.run_date.day for r in rows} == {"a": 1, "b": 1, "c": 2, "d": 2, "e": 2}
+
+
+def test_each_micro_batch_has_its_own_clock_and_paths_are_kept(spark, scratch_dir):
+    from reelhouse.config import CLOCK_CONF
+    from reelhouse.sources.bronze import write_lines
+
+    pinned = spark.conf.get(CLOCK_CONF)
+    spark.conf.unset(CLOCK_CONF)
+    try:
+        for k in range(2):
+            day = F.regexp_extract("source_file", "run_date=([0-9-]*)", 1)
+            write_lines(_records(spark, k * 6, 6).withColumn("run_date_text", day), f"{scratch_dir}/in/{k}", extra=["source_file"])
+            stream = silver.bronze_files_stream(spark, f"{scratch_dir}/in")
+            silver.start_silver_stream(stream, f"{scratch_dir}/out", f"{scratch_dir}/ckpt").awaitTermination()
+    finally:
+        spark.conf.set(CLOCK_CONF, pinned)
+    got = silver.read_silver(spark, f"{scratch_dir}/out")
+    assert got.select("processed_at").distinct().count() == 2
+    want = build_silver(_records(spark, 0, 12), F.lit(None).cast("timestamp"))
+    assert same_multiset(spark_rows(got.drop("processed_at")), spark_rows(want.drop("processed_at")))
