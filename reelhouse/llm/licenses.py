@@ -26,8 +26,12 @@ SHINGLE = 5
 FOUND = "doc_id bigint, license string, containment double, first_word bigint"
 TEXTS = Path(__file__).with_name("license_texts")
 
-TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
-TAG_PART = re.compile(r"\(|\)|[A-Za-z0-9.+:-]+")
+# A tag's expression: identifiers, perhaps with an exception, joined by AND and OR, in any brackets.
+TAG = re.compile(r"SPDX-License-Identifier:[ \t]*", re.IGNORECASE)
+OPEN, CLOSE = re.compile(r"(?:[ \t]*\()*+[ \t]*"), re.compile(r"(?:[ \t]*\))*+")
+IDENTIFIER = re.compile(r"(?:DocumentRef-[A-Za-z0-9.-]+:)?[A-Za-z0-9][A-Za-z0-9.-]*\+?")
+EXCEPTION = re.compile(r"[ \t]+WITH[ \t]+[A-Za-z0-9.-]+")
+JOINED = re.compile(r"[ \t]+(?:AND|OR)(?=[ \t(])")
 
 # What the Free Software Foundation asks to put at the start of each file.
 GRANT = (
@@ -99,6 +103,22 @@ def names() -> list[tuple[str, str]]:
     return out
 
 
+def tagged(text: str) -> Iterator[tuple[int, str]]:
+    """The place of each SPDX tag with each license of its expression; words after the expression are none."""
+    for tag in TAG.finditer(text):
+        at = tag.end()
+        while True:
+            name = IDENTIFIER.match(text, OPEN.match(text, at).end())
+            if not name:
+                break
+            yield tag.start(), name[0].rstrip(".-")
+            end = (EXCEPTION.match(text, name.end()) or name).end()
+            more = JOINED.match(text, CLOSE.match(text, end).end())
+            if not more:
+                break
+            at = more.end()
+
+
 def words_of(text: str | None) -> list[bytes]:
     """Lower-case words without the marks that differ between copies of a notice."""
     data = (text or "").encode().lower().translate(None, b".,;:\"'()*#/<>")
@@ -179,13 +199,11 @@ class Finder:
             taken.append((name, first, end))
             if share > best.get(name, (0.0, 0))[0]:
                 best[name] = (share, first)
-        for tag in TAG.finditer(text) if self.named else ():
-            place, skip = len(words_of(text[: tag.start()])), False
-            for part in TAG_PART.findall(tag[1]):
-                # The word after WITH names an exception, not a license.
-                if part.upper() not in ("AND", "OR", "WITH", "(", ")") and not skip and re.search(r"\w", part):
-                    best.setdefault(part, (1.0, place))
-                skip = part.upper() == "WITH"
+        place, counted = 0, 0
+        for start, name in tagged(text) if self.named else ():
+            # Words are counted on from the tag before, and the tag is no part of a word that began before it.
+            place, counted = place + len(words_of(text[counted:start])), start
+            best.setdefault(name, (1.0, place))
         for name, (share, first) in best.items():
             yield name, share, first
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import time
 import zlib
 from collections import Counter
 
@@ -170,9 +171,37 @@ def test_license_texts_headers_tags_and_altered_notices_are_found():
     assert found("Licensed under the MIT License") == found("Released with the MIT licence") == {"MIT"}
     assert found("distributed under the terms of the GNU GPL v3") == {"GPL-3.0"}
     assert found("// SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-2.0-only WITH Classpath-exception-2.0\n") == {"MIT", "Apache-2.0", "GPL-2.0-only"}
+    assert found("/* SPDX-License-Identifier: MIT */ int main(void) { return 0; }") == {"MIT"}
+    assert found("SPDX-License-Identifier: ISC and this is prose") == {"ISC"} and not found("SPDX-License-Identifier: */ int x;")
     assert not found("The MIT License is short. The GNU Affero General Public License, version 3, is long.")
 
 
+def test_licenses_match_brute_force_containment():
+    """Templates made up for this test, whole or with words changed, against every stretch of a text."""
+    made_up = {f"L{k}": prose(200 + k, 40) for k in range(4)}
+    finder = licenses.Finder(list(made_up.items()), 0.8, named=False)
+    grams = lambda words: [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+    pick, both = np.random.default_rng(3), Counter()
+    for name, template in list(made_up.items()) * 15:
+        words = template.split()
+        for i in pick.integers(0, len(words), pick.integers(0, 4)):
+            words[i] = "changed"
+        words = [*prose(int(pick.integers(1000)), 30).split(), *words, *prose(int(pick.integers(1000)), 30).split()]
+        own, span = set(grams(template.split())), len(grams(template.split())) * 5 // 4
+        held = max(len(own & set(grams(words)[i : i + span])) for i in range(len(words)))
+        got = {n: share for n, share, _ in finder.find(" ".join(words))}
+        assert got == ({name: held / len(own)} if held >= 0.8 * len(own) else {})
+        both[bool(got)] += 1
+    assert min(both[True], both[False]) > 5
+
+
+def test_many_tags_take_time_in_proportion():
+    finder = licenses.Finder(licenses.templates(), 0.8)
+    start = time.perf_counter()
+    assert [r[0] for r in finder.find("// SPDX-License-Identifier: MIT\n" * 16_000)] == ["MIT"]
+    assert time.perf_counter() - start < 5
+
+
 def test_classifier_on_held_out_labels(spark, sf001):
     rows = classifier.score_documents(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     held = rows.filter("held_out").toPandas()
