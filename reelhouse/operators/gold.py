@@ -137,6 +137,25 @@ def build_dim_media(silver: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def merged_members(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """The media dimension after an upsert, with `changed` for members that are new or have another name or source.
+
+    created_at stays, and updated_at moves for changed members only.  A NULL id
+    is a member like any other.
+    """
+    old = stored.select(F.col("media_id").alias("old_id"), F.struct("media_name", "source_system", "created_at", "updated_at").alias("old"))
+    both = current.join(old.withColumn("known", F.lit(True)), F.col("media_id").eqNullSafe(F.col("old_id")), "full")
+    seen, known = F.col("source_system").isNotNull(), F.coalesce("known", F.lit(False))
+    same = known & (~seen | (F.col("media_name").eqNullSafe(F.col("old.media_name")) & (F.col("source_system") == F.col("old.source_system"))))
+    return both.select(
+        F.when(seen, F.col("media_id")).otherwise(F.col("old_id")).alias("media_id"),
+        *[F.when(seen, F.col(c)).otherwise(F.col(f"old.{c}")).alias(c) for c in ("media_name", "source_system")],
+        F.when(known, F.col("old.created_at")).otherwise(F.col("created_at")).alias("created_at"),
+        F.when(same, F.col("old.updated_at")).otherwise(F.col("updated_at")).alias("updated_at"),
+        (~same).alias("changed"),
+    )
+
+
 def build_dim_media_first_seen(silver: DataFrame, settings: Settings) -> DataFrame:
     """Media dimension whose created/updated times are the first/last ingestion of each media."""
     return (
