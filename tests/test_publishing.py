@@ -66,3 +66,13 @@ def test_readers_open_only_the_current_release(spark, scratch_dir):
     assert "Subquery" in scan.partition("PartitionFilters")[2].partition("PushedFilters")[0]
     known = spark.sql(f"SHOW PARTITIONS {DATABASE}.fact_media_engagement_releases").count()
     assert known == catalog.KEPT + 1
+
+
+def test_views_take_the_place_of_plain_external_tables(spark, scratch_dir):
+    refresh(spark, scratch_dir, 1)
+    folder = f"{scratch_dir}/day=1/warehouse-before/dim_media"
+    spark.table(f"{DATABASE}.dim_media").write.parquet(folder)
+    spark.sql(f"DROP VIEW {DATABASE}.dim_media")
+    spark.sql(f"CREATE TABLE {DATABASE}.dim_media USING parquet LOCATION '{folder}'")
+    refresh(spark, scratch_dir, 2)
+    assert shown(spark) == [{2}] * 3 and spark.read.parquet(folder).count() == 1
