@@ -31,6 +31,18 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce((F.size(held) == 1) & F.get(held, F.lit(0)).isNotNull(), F.lit(False))
 
 
+def top_level_string(text: Column | str, name: str) -> Column:
+    """The string that a JSON object's top-level field holds, unescaped; NULL for other types and other texts.
+
+    Of a repeated name the last value counts.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    value = F.from_json(t, f"`{name}` variant")[name]
+    is_string = F.schema_of_variant(value) == "STRING"
+    # Most bodies lack the name, and need no parser to tell.
+    return F.when(t.contains(name) | t.contains("\\"), F.when(is_string & is_json_object(t), value.cast("string")))
+
+
 # Without it a body whose nested objects repeat a name has no readable fields.
 REPEATED_NAMES_CONF = "spark.sql.variant.allowDuplicateKeys"
 
