@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["tracked_media", "bronze_media_stats", "ingestion_runs", "api_responses", "run_logs", "events"]
+TABLES = ["tracked_media", "bronze_media_stats", "ingestion_runs", "api_responses", "run_logs", "events", "customer", "nation"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -7,7 +7,9 @@ import datetime as dt
 import pytest
 
 from reelhouse.config import Settings
-from reelhouse.plans.warehouse import refresh_warehouse, report_by_name
+from reelhouse.operators.gold import EmptySilverError
+from reelhouse.plans.versions import restore_gold_version
+from reelhouse.plans.warehouse import build_gold_layer, refresh_warehouse, report_by_name
 from reelhouse.schemas import BRONZE, GOLD_TABLES
 from reelhouse.sources import catalog
 
@@ -76,3 +78,48 @@ def test_views_take_the_place_of_plain_external_tables(spark, scratch_dir):
     spark.sql(f"CREATE TABLE {DATABASE}.dim_media USING parquet LOCATION '{folder}'")
     refresh(spark, scratch_dir, 2)
     assert shown(spark) == [{2}] * 3 and spark.read.parquet(folder).count() == 1
+
+
+def state(spark) -> list[tuple]:
+    return sorted((r.version, r.table_name, r.row_count, r.is_current) for r in catalog.version_summary(spark, DATABASE).collect())
+
+
+def test_an_earlier_version_comes_back_whole(spark, scratch_dir):
+    refresh(spark, scratch_dir, 2)
+    refresh(spark, scratch_dir, 3)
+    good, bad = [v.number for v in catalog.gold_versions(spark, DATABASE)][-2:]
+    before = spark.table(f"{DATABASE}.{catalog.POINTER}").count()
+    catalog.restore_gold(spark, DATABASE, good)
+    catalog.restore_gold(spark, DATABASE, good)
+    assert shown(spark) == [{2}] * 3
+    assert spark.table(f"{DATABASE}.{catalog.POINTER}").count() == before + 1
+    kept = [s for s in state(spark) if s[0] >= good]
+    media = {good: 2, bad: 3}
+    assert kept == [(v, t, 1 if t == "dim_visitor" else n, v == good) for v, n in media.items() for t in sorted(GOLD_TABLES)]
+
+    refresh(spark, f"{scratch_dir}/next", 4)
+    assert shown(spark) == [{4}] * 3 and catalog.gold_versions(spark, DATABASE)[-1].number == bad + 1
+    catalog.restore_gold(spark, DATABASE, bad)
+    assert shown(spark) == [{3}] * 3
+    with pytest.raises(ValueError, match="kept are"):
+        catalog.restore_gold(spark, DATABASE, bad + 7)
+    assert shown(spark) == [{3}] * 3
+
+
+def test_an_empty_silver_and_a_restore_that_dies_change_no_version(spark, scratch_dir, monkeypatch):
+    refresh(spark, scratch_dir, 1)
+    refresh(spark, scratch_dir, 2)
+    before = state(spark)
+    with pytest.raises(EmptySilverError):
+        refresh_warehouse(spark, spark.createDataFrame([], BRONZE), f"{scratch_dir}/empty", Settings(database=DATABASE).resolve(spark))
+    monkeypatch.setattr(catalog, "switch_to", lambda *args: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        catalog.restore_gold(spark, DATABASE, before[0][0])
+    assert state(spark) == before and shown(spark) == [{2}] * 3
+
+
+def test_restore_over_the_source_tables(spark, sf0001):
+    got = sorted(restore_gold_version(spark, sf0001).collect())
+    assert [(r.version, r.table_name, r.is_current) for r in got] == [(v, t, v == 1) for v in (1, 2) for t in sorted(GOLD_TABLES)]
+    rows = {(r.version, r.table_name): r.row_count for r in got}
+    assert rows[1, "fact_media_engagement"] == build_gold_layer(spark, sf0001).count() < rows[2, "fact_media_engagement"]
