@@ -1,9 +1,10 @@
 """Web archives (WARC 1.1) written by many tasks at once, and read back.
 
-Pages are range-sorted by id and each task writes its range as a row of
-gzip-compressed archives, starting the next file when one reaches its size.
-Record headers, ids and digests are made from the page alone, so a rerun writes
-the same records.  Of pages with equal payloads the one with the smallest id is
+Pages are dealt to shards by ranges of their ids, and each shard is written as a
+row of gzip-compressed archives, starting the next file when one reaches its
+size.  The borders between shards follow from the ids, and record headers, ids
+and digests from the page alone, so a rerun writes the same files, byte for
+byte, on any cluster.  Of pages with equal payloads the one with the smallest id is
 stored as a response; the others become revisit records that point to it.
 
 Tasks write under temporary names and report their files in a manifest that
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -23,14 +25,16 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.common import written
 from reelhouse.sources.tables import new_run_folder, read_table
 
 FILE_BYTES = 64 << 20
 BLOCK = 1 << 20
+MOST_SHARDS = 10_000
+PER_SHARD = 30
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "temporary string, file string, records bigint, bytes bigint"
 RECORD = "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
@@ -87,16 +91,49 @@ def compressed(data: bytes) -> bytes:
     return packer.compress(data) + packer.flush()
 
 
-def first_pages(pages: DataFrame, least_bytes: int) -> DataFrame:
+def first_pages(payloads: DataFrame, least_bytes: int) -> DataFrame:
     """For pages whose payload others share: the digest and the smallest page id that has it."""
-    payload = F.coalesce("html", F.lit(""))
-    keys = pages.filter(F.col("page_id").isNotNull() & (F.octet_length(payload) >= least_bytes)).select(
-        "page_id", F.sha1(payload).alias("sha1")
-    )
+    keys = payloads.filter(F.col("page_id").isNotNull() & (F.col("bytes") >= least_bytes)).select("page_id", "sha1")
     firsts = keys.groupBy("sha1").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     return keys.distinct().join(firsts.drop("n"), "sha1")
 
 
+def shard_borders(payloads: DataFrame) -> list[int]:
+    """The first page id of each shard but the first, from the data alone.
+
+    The number of shards grows with the square root of the bytes, as then both
+    they and their sizes stay manageable: 175 shards for 30 GB, 10,000 for 100 TB.
+    Their borders are quantiles of the ids with the smallest hashes, some
+    PER_SHARD for each shard.
+    """
+    size = payloads.agg(F.count("page_id").alias("pages"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")).first()
+    shards = min(MOST_SHARDS, math.isqrt(size.bytes >> 20) + 1)
+    share = PER_SHARD * shards / max(size.pages, 1)
+    few = F.pmod(F.xxhash64("page_id"), F.lit(1 << 32)) < int(min(share, 1) * (1 << 32))
+    ids = sorted(r[0] for r in payloads.filter(F.col("page_id").isNotNull() & few).select("page_id").distinct().collect())
+    return sorted({ids[len(ids) * i // shards] for i in range(1, shards)}) if ids else []
+
+
+def shard_of(borders: list[int]) -> Column:
+    """The shard of a row: the number of borders up to its page id.  Rows without an id are dealt by their payload.
+
+    Borders are counted in blocks, so that a row is compared with few of them.
+    """
+    step = math.isqrt(len(borders)) + 1
+    blocks = [borders[i : i + step] for i in range(0, len(borders), step)]
+    if not blocks:
+        return F.lit(0)
+
+    def up_to_id(values: Column) -> Column:
+        return F.size(F.filter(values, lambda border: border <= F.col("page_id")))
+
+    longs = lambda values: "array(" + ",".join(f"{v}L" if v > -(1 << 63) else "bigint('-9223372036854775808')" for v in values) + ")"
+    block = up_to_id(F.expr(longs([b[0] for b in blocks])))
+    own = F.element_at(F.expr("array(" + ",".join(map(longs, blocks)) + ")"), F.greatest(block, F.lit(1)))
+    by_id = F.greatest(block - 1, F.lit(0)) * step + up_to_id(own)
+    return F.when(F.col("page_id").isNull(), F.pmod(F.xxhash64("html", "url"), F.lit(len(borders) + 1)).cast("int")).otherwise(by_id)
+
+
 def write_archives(
     spark: SparkSession,
     pages: DataFrame,
@@ -114,22 +151,27 @@ def write_archives(
     rows = pages.select(
         "page_id", F.lit(None).cast("bigint").alias("first"), F.lit(None).cast("string").alias("sha1"), "url", "html"
     )
+    payload = F.coalesce("html", F.lit(""))
+    digests = pages.select("page_id", F.sha1(payload).alias("sha1"), F.octet_length(payload).cast("bigint").alias("bytes"))
+    payloads = written(spark, digests, "payload-digests")
+    borders = shard_borders(payloads)
     # The roles travel with the pages, ahead of their own page, so payloads are shuffled once.
-    roles = first_pages(pages, least_bytes).select(
+    roles = first_pages(payloads, least_bytes).select(
         "page_id", "first", "sha1", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html")
     )
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_rows = (
         rows.unionByName(roles)
-        .repartitionByRange(shards, "page_id")
-        .sortWithinPartitions("page_id", F.col("sha1").isNull(), F.sha1("html"), "url")
+        .withColumn("shard", shard_of(borders))
+        .repartitionById(len(borders) + 1, "shard")
+        .sortWithinPartitions("shard", "page_id", F.col("sha1").isNull(), F.sha1("html"), "html", "url")
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(f"{root}/temporary")
-        shard, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex[:12]
+        attempt = uuid.uuid4().hex[:12]
         done, out, name, size, n = [], None, "", 0, 0
+        shard, files = None, 0
         page, firsts, stored = object(), {}, set()
 
         def close() -> None:
@@ -151,9 +193,11 @@ def write_archives(
                     refers_to = None
                 stored.add(digest)
                 data = compressed(record(page, row["url"], payload, date, refers_to))
-                if out is None or size + len(data) > file_bytes and size:
+                if row["shard"] != shard or size + len(data) > file_bytes:
                     close()
-                    name, size, n = f"pages-{shard:06d}-{len(done):06d}.warc.gz", 0, 0
+                    files = files + 1 if row["shard"] == shard else 0
+                    shard = row["shard"]
+                    name, size, n = f"pages-{shard:06d}-{files:06d}.warc.gz", 0, 0
                     out = store.open_output_stream(f"{root}/temporary/{attempt}-{name}", compression=None)
                 out.write(data)
                 size, n = size + len(data), n + 1

@@ -117,6 +117,40 @@ def test_archives_hold_every_page_once(spark, scratch_dir):
         first.setdefault(payload, r.page_id)
 
 
+def test_archives_are_the_same_files_on_every_run(spark, scratch_dir):
+    html = lambda i: None if i % 50 == 0 else f"<p>{i % 900}</p>" * 400
+    rows = [(None if i % 97 == 0 else i * 7 - 3000, f"http://x.example/{i}", html(i)) for i in range(3000)]
+    rows += [(-(1 << 63), "http://x.example/least", "a"), (2**63 - 1, "http://x.example/most", "b")]
+    schema, before = "page_id bigint, url string, html string", spark.conf.get("spark.sql.shuffle.partitions")
+    runs = []
+    try:
+        for run, (order, partitions) in enumerate([(1, 3), (-1, 7)]):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            pages, folder = spark.createDataFrame(rows[::order], schema).repartition(partitions), f"{scratch_dir}/archive-{run}"
+            listed = warc.write_archives(spark, pages, folder, file_bytes=20_000).select("file", "records", "bytes").collect()
+            files = {r.file: hashlib.sha256(open(f"{folder}/{r.file}", "rb").read()).hexdigest() for r in listed}
+            runs.append((sorted(map(tuple, listed)), files))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert runs[0] == runs[1]
+    assert sum(records for _, records, _ in runs[0][0]) == len(rows)
+    assert len({name.split("-")[1] for name in runs[0][1]}) > 2 and any(name.endswith("-000001.warc.gz") for name in runs[0][1])
+
+
+def test_a_row_belongs_to_the_shard_of_its_id(spark):
+    for borders in ([], [5], [-4, 0, 3, 9, 10], list(range(-500, 500, 7))):
+        ids = range(-510, 510)
+        got = spark.range(-510, 510).select(F.col("id").alias("page_id"), F.lit("").alias("html"), F.lit("").alias("url"))
+        shards = [r[0] for r in got.select(warc.shard_of(borders), "page_id").orderBy("page_id").collect()]
+        assert shards == [sum(b <= i for b in borders) for i in ids]
+
+
+def test_archives_of_an_empty_table(spark, scratch_dir):
+    pages = spark.createDataFrame([], "page_id bigint, url string, html string")
+    warc.write_archives(spark, pages, f"{scratch_dir}/empty")
+    assert warc.read_archives(spark, f"{scratch_dir}/empty").count() == 0
+
+
 def test_mix_reaches_its_targets(spark, sf001):
     rows = mixing.mix_documents(spark, sf001)
     again = mixing.mix_documents(spark, sf001)
