@@ -1,8 +1,9 @@
 """License texts, headers, one-line notices and SPDX tags in running text.
 
-Full texts and standard headers are templates of five-word shingles.  Every
-shingle of a text is looked up among those of all templates, and a template
-counts as found where a stretch about as long as itself holds enough of them.
+Full texts and standard headers are templates of five-word shingles.  MinHash
+bands over overlapping windows of a text say which templates it may hold; those
+are compared shingle by shingle, and one counts as found where a stretch about
+as long as itself holds enough of them.
 
 One-line notices are a license's name after words such as "licensed under the".
 The name has to be there; some of the words before it may differ.
@@ -10,6 +11,7 @@ The name has to be there; some of the words before it may differ.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from itertools import product
@@ -19,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.llm.common import WordHashes, shingle_hashes
+from reelhouse.llm.common import WordHashes, mix64, shingle_hashes
 from reelhouse.sources.tables import read_table
 
 SHINGLE = 5
@@ -141,15 +143,92 @@ def densest(at: np.ndarray, kinds: np.ndarray, span: int) -> tuple[int, int, int
     return best
 
 
+def stretch(length: int) -> int:
+    """The places that a copy of a template may take, words put in between included."""
+    return length + length // 4
+
+
+class Bands:
+    """Which templates a text may hold, by MinHash over overlapping windows.
+
+    Each template is looked for in windows of its own size: runs of blocks, one
+    block apart, long enough that any stretch with a copy lies whole in one.  Such
+    a window and the template have a known least similarity.  Bands have one row,
+    as there are few templates and what they retrieve is verified; there are so
+    many that a copy goes unnoticed with a chance of at most MISSED.
+    """
+
+    MISSED = 1e-6
+    CHUNK = 1 << 14
+    MARKS = 20
+
+    def __init__(self, templates: list[tuple[str, np.ndarray, int]], least: float):
+        # (places in a block, blocks in a window) -> the fewest shingles that a text with such a template has
+        self.windows: dict[int, dict[int, float]] = {}
+        similarity = 1.0
+        for _, grams, length in templates:
+            span = stretch(length)
+            block = 1 << max(0, (span // 4).bit_length() - 1)
+            blocks = -(-(span + block - 1) // block)
+            fewest = least * len(grams)
+            sizes = self.windows.setdefault(block, {})
+            sizes[blocks] = min(sizes.get(blocks, fewest), fewest)
+            similarity = min(similarity, fewest / (blocks * block + len(grams) - fewest))
+        bands = math.ceil(math.log(self.MISSED) / math.log1p(-min(similarity, 0.999)))
+        seeds = mix64(np.arange(1, 2 * bands + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        self.flips, self.factors = seeds[:bands, None], seeds[bands:, None] | np.uint64(1)
+        self.owners: dict[int, set[int]] = {}
+        for number, (_, grams, _) in enumerate(templates):
+            for value in self.ordered(grams).min(axis=1).tolist():
+                self.owners.setdefault(value, set()).add(number)
+        self.marked = np.zeros(1 << self.MARKS, bool)
+        self.marked[np.array(list(self.owners), np.uint64) >> np.uint64(64 - self.MARKS)] = True
+
+    def ordered(self, grams: np.ndarray) -> np.ndarray:
+        """The shingles' ranks in the random order of each band."""
+        return (grams[None, :] ^ self.flips) * self.factors
+
+    @staticmethod
+    def halved(blocks: np.ndarray) -> np.ndarray:
+        """The minima of blocks twice as long; an odd one out stays as it is."""
+        out = blocks[:, ::2].copy()
+        pairs = blocks.shape[1] // 2
+        np.minimum(out[:, :pairs], blocks[:, 1::2], out=out[:, :pairs])
+        return out
+
+    def retrieved(self, grams: np.ndarray) -> list[int]:
+        sizes = {b: [m for m, fewest in ms.items() if fewest <= len(grams)] for b, ms in self.windows.items()}
+        sizes = {b: ms for b, ms in sizes.items() if ms}
+        if not sizes:
+            return []
+        block, parts = min(sizes), []
+        for start in range(0, len(grams), max(self.CHUNK, block)):
+            part = self.ordered(grams[start : start + max(self.CHUNK, block)])
+            for _ in range(block.bit_length() - 1):
+                part = self.halved(part)
+            parts.append(part)
+        blocks, found = np.concatenate(parts, axis=1), set()
+        while block <= max(sizes):
+            for size in sizes.get(block, ()):
+                n = max(blocks.shape[1] - size + 1, 1)
+                least = blocks[:, :n].copy()
+                for i in range(1, min(size, blocks.shape[1])):
+                    np.minimum(least, blocks[:, i : i + n], out=least)
+                for value in np.unique(least[self.marked[least >> np.uint64(64 - self.MARKS)]]).tolist():
+                    found |= self.owners.get(value, set())
+            blocks, block = self.halved(blocks), 2 * block
+        return sorted(found)
+
+
 class Finder:
     def __init__(self, texts: list[tuple[str, str]], least: float, named: bool = True):
         self.hashes, self.least = WordHashes(), least
         self.templates = []
         for name, text in texts:
             grams = shingle_hashes(self.hashes.of(words_of(text)), SHINGLE)
-            self.templates.append((name, np.unique(grams), len(grams)))
-        self.known = np.unique(np.concatenate([grams for _, grams, _ in self.templates]))
-        self.fewest = least * min(len(grams) for _, grams, _ in self.templates)
+            if len(grams):
+                self.templates.append((name, np.unique(grams), len(grams)))
+        self.bands = Bands(self.templates, least)
         self.names: dict[bytes, list[tuple[str, list[bytes]]]] = {}
         self.named = named
         for name, text in names() if named else []:
@@ -160,15 +239,12 @@ class Finder:
 
     def long_ones(self, hashes: np.ndarray) -> Iterator[tuple[int, float, str, int, int]]:
         grams = shingle_hashes(hashes, SHINGLE)
-        places = np.minimum(np.searchsorted(self.known, grams), len(self.known) - 1)
-        at = np.flatnonzero(self.known[places] == grams)
-        if len(at) < self.fewest:
-            return
-        for name, template, length in self.templates:
-            kinds = np.minimum(np.searchsorted(template, grams[at]), len(template) - 1)
-            own = template[kinds] == grams[at]
-            if own.sum() >= self.least * len(template):
-                n, first, last = densest(at[own], kinds[own], length + length // 4)
+        for number in self.bands.retrieved(grams):
+            name, template, length = self.templates[number]
+            kinds = np.minimum(np.searchsorted(template, grams), len(template) - 1)
+            at = np.flatnonzero(template[kinds] == grams)
+            if len(at) >= self.least * len(template):
+                n, first, last = densest(at, kinds[at], stretch(length))
                 if n >= self.least * len(template):
                     yield n + SHINGLE - 1, n / len(template), name, first, last + SHINGLE
 

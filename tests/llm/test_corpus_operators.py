@@ -229,6 +229,22 @@ def test_licenses_match_brute_force_containment():
     assert min(both[True], both[False]) > 5
 
 
+def test_bands_retrieve_every_template_from_altered_copies_anywhere_in_a_text():
+    """Texts of made-up words around copies whose words are partly replaced, so that about 0.8 of the shingles stay."""
+    finder, pick = licenses.Finder(licenses.templates(), 0.8), np.random.default_rng(3)
+    noise = lambda n: [f"w{i}" for i in pick.integers(0, 1 << 30, n)]
+    for number, (_, text) in enumerate(licenses.templates()):
+        for before in (0, 77, 20_011):
+            words = text.split()
+            for i in range(13, len(words), 27):
+                words[i] = f"altered{i}"
+            mixed = " ".join([*noise(before), *words, *noise(before // 2)])
+            grams = licenses.shingle_hashes(finder.hashes.of(licenses.words_of(mixed)), licenses.SHINGLE)
+            assert number in finder.bands.retrieved(grams)
+    assert finder.bands.retrieved(licenses.shingle_hashes(finder.hashes.of(licenses.words_of(" ".join(noise(50_000)))), 5)) == []
+    assert list(licenses.Finder([("none", " ")], 0.8, named=False).find("a b c d e f")) == []
+
+
 def test_many_tags_take_time_in_proportion():
     finder = licenses.Finder(licenses.templates(), 0.8)
     start = time.perf_counter()
