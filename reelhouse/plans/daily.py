@@ -54,13 +54,14 @@ def run_daily(
     run_id = int(settings.clock.timestamp() * 1_000_000)
     run = spark.createDataFrame([(run_id, "media_stats_ingestion", list_name, settings.clock.isoformat())], RUN)
 
+    staging = f"{lake_root}/_staging/answers/run={run_id}"
     pending = ids_to_fetch(listed) if listed.columns == ["media_id"] else listed.dropDuplicates(["media_id"]).filter("media_id != ''")
     extra = tuple(c for c in pending.columns if c != "media_id")
     rounds = retry.answer_rounds(
         spark,
         pending,
-        lambda rest, _: fetch_media_stats(rest, url_template, token, transport=transport, carry=extra),
-        f"{lake_root}/_staging/answers/run={run_id}",
+        lambda rest, _: fetch_media_stats(rest, url_template, token, transport=transport, carry=extra, keep_in=f"{staging}/chunks"),
+        staging,
         max_rounds,
         backoff_seconds,
     )

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import os
+import time
 import urllib.request
+from collections import Counter
+from datetime import datetime, timedelta, timezone
+from email.utils import format_datetime
+
+import pytest
 
 from reelhouse.plans.retry import retry_rounds
-from reelhouse.sources.http import TokenStaysHome, fetch_media_stats
+from reelhouse.sources.http import TokenStaysHome, fetch_media_stats, pause_seconds
 
 TOKEN = "made-up-token-for-the-test"
 
@@ -42,6 +49,55 @@ def test_a_token_read_with_its_line_break_shows_nowhere(spark):
     assert len(rows) == 2 and all(TOKEN not in str(tuple(r)) and "[token]" in str(tuple(r)) for r in rows)
 
 
+def test_a_repeated_task_asks_only_for_its_last_chunk(spark, scratch_dir):
+    def dies_once(url, headers, timeout, row):
+        """Notes each request, and takes the worker down at the first request for '17'."""
+        media, first = row["media_id"], not os.path.exists(f"{scratch_dir}/died")
+        with open(f"{scratch_dir}/asked", "a") as notes:
+            notes.write(f"{media}\n")
+        if media == "17" and first:
+            open(f"{scratch_dir}/died", "w").close()
+            raise SystemExit(1)
+        return 200, media
+
+    ids = spark.createDataFrame([(f"{i}",) for i in range(25)], "media_id string").coalesce(1)
+    options = {"concurrency": 1, "threads_per_task": 1, "keep_in": f"file://{scratch_dir}/kept", "chunk": 5}
+    fetched = fetch_media_stats(ids, "https://stats.example.invalid/{media_id}", TOKEN, transport=dies_once, **options)
+    # A local session does not repeat tasks, so the result is asked for again.
+    with pytest.raises(Exception):
+        fetched.collect()
+    rows = fetched.select("*").collect()
+    assert sorted(int(r.response_text) for r in rows) == list(range(25))
+    asked = Counter(open(f"{scratch_dir}/asked").read().split())
+    assert set(asked) == {str(i) for i in range(25)} and asked["17"] == 2 and sum(asked.values()) <= 25 + 5
+    fetched.select("*").collect()
+    assert sum(Counter(open(f"{scratch_dir}/asked").read().split()).values()) == sum(asked.values())
+
+
+def test_requests_wait_as_long_as_the_api_asks(spark, scratch_dir):
+    def busy_at_first(url, headers, timeout, row):
+        seen = f"{scratch_dir}/{row['media_id']}"
+        if row["media_id"] == "later":
+            return 503, "closed", "86400"
+        if not os.path.exists(seen):
+            open(seen, "w").close()
+            return 429, "slow down", "1"
+        return 200, str(time.time() - os.path.getmtime(seen))
+
+    ids = spark.createDataFrame([("a",), ("later",)], "media_id string")
+    rows = fetch_media_stats(ids, "https://stats.example.invalid/{media_id}", TOKEN, concurrency=1, transport=busy_at_first).collect()
+    got = {r.media_id: r for r in rows}
+    assert got["a"].status_code == 200 and float(got["a"].response_text) >= 0.9
+    assert (got["later"].status_code, got["later"].response_text) == (503, "closed")
+
+
+def test_pauses_are_read_as_seconds_or_dates():
+    soon = format_datetime(datetime.now(timezone.utc) + timedelta(seconds=60), usegmt=True)
+    assert pause_seconds("7") == 7 and 50 < pause_seconds(soon) <= 60
+    assert pause_seconds("Mon, 01 Jan 2024 00:00:00 GMT") == 0
+    assert [pause_seconds(t) for t in (None, "", "soon", "-3")] == [None] * 4
+
+
 def test_redirects_to_other_hosts_do_not_carry_the_token():
     request = urllib.request.Request("https://a.invalid/x", headers={"Authorization": f"Bearer {TOKEN}", "Accept": "text/plain"})
     targets = {"https://a.invalid/y": True, "https://b.invalid/x": False, "http://a.invalid/x": False}
